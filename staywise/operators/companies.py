@@ -2,9 +2,10 @@
 
 Jobs at small or unknown companies give unreliable tenure signals.  A
 company's size is the employee count of its latest snapshot.  The size
-table has one row per company, so it is broadcast when its checked size
-allows; one very large employer then costs nothing extra.  Beyond the bound
-a shuffle join is used, where adaptive execution splits a hot employer.
+table has one row per company; Spark broadcasts it when its estimated or
+run-time size is under the broadcast threshold, so one very large employer
+costs nothing extra.  Beyond it a shuffle join is used, where adaptive
+execution splits the hot employer's partition.
 """
 
 from __future__ import annotations
@@ -12,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.workspace import broadcast_if_small
-
-MAX_BROADCAST_COMPANIES = 5_000_000
 
 
 def latest_company_sizes(company_snapshots: DataFrame) -> DataFrame:
@@ -33,6 +31,5 @@ def filter_by_company_size(jobs: DataFrame, company_snapshots: DataFrame, min_si
     with an unknown company or with a NULL count are dropped.
     """
     sizes = latest_company_sizes(company_snapshots).where(F.col("employee_count") >= F.lit(min_size))
-    sizes = broadcast_if_small(sizes, MAX_BROADCAST_COMPANIES)
     keyed = jobs.withColumn("company_id", F.col("job.company_id"))
     return keyed.join(sizes, "company_id", "inner")

@@ -7,9 +7,10 @@ twice.  NULL statistics and unknown schools are skipped.
 
 The statistics table is first reduced to per-school sums and counts, which
 is exact for these means and makes the lookup key unique, so the lookup
-join cannot multiply rows and is small enough to broadcast in the common
-case (the size is checked; a shuffle join with adaptive skew handling is
-the fallback).
+join cannot multiply rows.  No broadcast is forced: Spark broadcasts the
+totals when their size (estimated, and measured at run time by adaptive
+execution) is under the broadcast threshold, and otherwise plans a shuffle
+join in which adaptive execution splits a hot school.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.workspace import broadcast_if_small
 
 STAT_COLUMNS = {
     "acceptance_rate": "mean_acceptance_rate",
@@ -25,9 +25,6 @@ STAT_COLUMNS = {
     "avg_cost_after_aid": "mean_avg_cost_after_aid",
 }
 
-# Largest per-school statistics table broadcast to the education rows.
-MAX_BROADCAST_SCHOOLS = 2_000_000
-
 
 def explode_education(eligible: DataFrame) -> DataFrame:
     """One ``(id, school)`` row per education entry, names as typed."""
@@ -58,7 +55,7 @@ def institution_totals(institutions: DataFrame) -> DataFrame:
 
 def education_features(education: DataFrame, institutions: DataFrame) -> DataFrame:
     """Per person, the three school means (NULL when nothing matched)."""
-    totals = broadcast_if_small(institution_totals(institutions), MAX_BROADCAST_SCHOOLS)
+    totals = institution_totals(institutions)
     matched = education.join(totals, "school", "left")
     aggs = [
         F.try_divide(F.sum(f"{stat}_sum"), F.sum(f"{stat}_n")).cast("double").alias(out)

@@ -136,30 +136,31 @@ def histogram_by_label(
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, over pairwise complete rows.
 
-    All pairs are computed in one aggregation pass.  A pair with fewer
-    than two complete rows, or where either column is constant on them,
-    gets NULL.
+    Each row is expanded into one entry per unordered pair (diagonal
+    included) and the entries are aggregated by pair.  The aggregation
+    combines map-side, so only one partial result per pair and partition is
+    shuffled.  A pair with fewer than two complete rows, or where either
+    column is constant on them, gets NULL.
     """
     cols = list(cols)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            xa = F.col(a).cast("double")
-            xb = F.col(b).cast("double")
-            both = xa.isNotNull() & xb.isNotNull()
-            name = f"c{len(pairs)}"
-            ya = F.when(both, xa)
-            yb = F.when(both, xb)
-            aggs.append(F.try_divide(F.covar_samp(ya, yb), F.stddev_samp(ya) * F.stddev_samp(yb)).alias(name))
-            pairs.append((a, b, name))
-    wide = df.agg(*aggs)
-    entries = []
-    for a, b, name in pairs:
-        entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(name).alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), F.col(name).alias("corr")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.a", "e.b", F.col("e.corr").cast("double").alias("corr"))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = F.array(
+        *[
+            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for a, b in pairs
+        ]
+    )
+    long = df.select(F.explode(entries).alias("e")).select("e.a", "e.b", "e.x", "e.y").where(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
+    )
+    per_pair = long.groupBy("a", "b").agg(
+        F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("corr")
+    )
+    mirrored = per_pair.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "corr")
+    found = per_pair.unionByName(mirrored)
+    names = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "a string, b string")
+    # The pair grid has len(cols)^2 rows; it restores pairs without complete rows as NULL.
+    return F.broadcast(names).join(found, ["a", "b"], "left").select("a", "b", F.col("corr").cast("double").alias("corr"))
 
 
 def label_distribution(df: DataFrame, label: str = LABEL) -> DataFrame:

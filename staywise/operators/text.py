@@ -4,9 +4,10 @@ Texts repeat heavily (a popular title may cover a large share of all jobs),
 so each distinct string is tokenised and pooled once and the pooled vectors
 are joined back.  The distinct step combines map-side, so a hot title costs
 one row per partition before the shuffle.  Lookups against the lemma and
-vector tables use only the vocabulary that actually occurs; they are
-broadcast when their checked size allows and fall back to shuffle joins
-(with adaptive skew handling) beyond it.  Pooling groups the token rows of
+vector tables use only the vocabulary that actually occurs.  No broadcast is
+forced: Spark broadcasts a lookup whose estimated or run-time size is under
+the broadcast threshold and otherwise plans a shuffle join, in which
+adaptive execution splits the partition of a hot word or title.  Pooling groups the token rows of
 one text, which are already partitioned by text after the distinct step.
 """
 
@@ -20,12 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions.text import tokens_of
-from staywise.workspace import broadcast_if_small
 
 VECTOR_DIM = 100
-MAX_BROADCAST_LEMMAS = 5_000_000
-MAX_BROADCAST_WORDS = 1_000_000
-MAX_BROADCAST_TEXTS = 1_000_000
 
 
 def zeros(dim: int) -> Column:
@@ -49,7 +46,6 @@ def lemmatize(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Add ``lemma``: the dictionary lemma of the token, or the token itself."""
     used = tokens.select(F.col("token").alias("form")).distinct()
     table = lemmas.join(used, "form", "left_semi").select(F.col("form").alias("_form"), F.col("lemma").alias("_lemma"))
-    table = broadcast_if_small(table, MAX_BROADCAST_LEMMAS)
     joined = tokens.join(table, F.col("token") == F.col("_form"), "left")
     return joined.select("text", "token_index", "token", F.coalesce("_lemma", "token").alias("lemma"))
 
@@ -58,7 +54,6 @@ def lookup_vectors(lemmatized: DataFrame, word_vectors: DataFrame, dim: int = VE
     """Add ``known`` and ``vector`` (float array; zeros for unknown words)."""
     used = lemmatized.select(F.col("lemma").alias("word")).distinct()
     table = word_vectors.join(used, "word", "left_semi").select(F.col("word").alias("_word"), F.col("vector").alias("_vector"))
-    table = broadcast_if_small(table, MAX_BROADCAST_WORDS)
     joined = lemmatized.join(table, F.col("lemma") == F.col("_word"), "left")
     return joined.select(
         "text",
@@ -123,7 +118,7 @@ def feature_array(text_cols: Sequence[str], numeric_cols: Sequence[str]) -> Colu
 
 def attach_text_vectors(df: DataFrame, vectors: DataFrame, text_cols: Sequence[str] = ("title", "subtitle"), dim: int = VECTOR_DIM) -> DataFrame:
     """Join each text column's pooled vector back as ``<col>_vec``."""
-    table = broadcast_if_small(vectors, MAX_BROADCAST_TEXTS)
+    table = vectors
     out = df
     for c in text_cols:
         v = table.select(F.col("text").alias(f"_{c}_text"), F.col("vector").alias(f"{c}_vec"))
