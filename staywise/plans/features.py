@@ -81,7 +81,7 @@ def build_job_features(
     """
     rows = build_feature_rows(snapshots, institutions, company_snapshots, min_company_size, label_rule)
     if keep:
-        rows = materialize(rows)
+        rows = materialize(rows, "feature_rows")
     return impute_median(rows).select(*FEATURE_COLUMNS)
 
 
@@ -233,7 +233,7 @@ def run_approx_column_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_impute_median(spark: SparkSession, folder: str) -> DataFrame:
-    rows = materialize(_feature_rows(spark, folder))
+    rows = materialize(_feature_rows(spark, folder), "feature_rows")
     return impute_median(rows).select("id", "pos", *IMPUTED_COLUMNS)
 
 
@@ -242,7 +242,7 @@ def run_impute_train_medians(spark: SparkSession, folder: str) -> DataFrame:
     rows = _feature_rows(spark, folder).withColumn(
         "is_train", is_train(SPLIT_SEED, TRAIN_RATIO, F.col("id"), F.col("pos"))
     )
-    rows = materialize(rows)
+    rows = materialize(rows, "feature_rows")
     medians = medians_of(column_medians(rows.where("is_train")).first())
     return impute_median(rows, medians=medians).select("id", "pos", "is_train", *IMPUTED_COLUMNS)
 

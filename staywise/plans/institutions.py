@@ -23,7 +23,7 @@ def collect_institution_stats(spark: SparkSession, names: DataFrame, pages: Data
     is the set that was written, even though the folder now holds it.
     """
     done = read_institution_csv(spark, output_path)
-    new_rows = materialize(ins.institution_stats(names, done, pages))
+    new_rows = materialize(ins.institution_stats(names, done, pages), "new_institution_rows")
     append_institution_stats(new_rows, output_path)
     return new_rows
 

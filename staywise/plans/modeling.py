@@ -90,7 +90,7 @@ def prepare_model_input(rows: DataFrame, features_col: str = "features", seed: i
     """
     weighted = mdl.with_class_weights(rows)
     marked = mdl.with_split(weighted, seed, train_ratio, ("id", "pos"))
-    return materialize(marked.withColumn("_vector", array_to_vector(F.col(features_col))))
+    return materialize(marked.withColumn("_vector", array_to_vector(F.col(features_col))), "model_input")
 
 
 def fit_on_train(prepared: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> LogisticRegressionModel:
@@ -99,7 +99,7 @@ def fit_on_train(prepared: DataFrame, max_iter: int = 100, tol: float = 1e-6) ->
 
 def evaluate(spark: SparkSession, model: LogisticRegressionModel, prepared: DataFrame) -> DataFrame:
     """Held-out metrics as one row (``METRIC_SCHEMA``)."""
-    test_scored = materialize(mdl.score(model, prepared.where(F.col("split") == "test")).select("retained", "probability", "prediction"))
+    test_scored = materialize(mdl.score(model, prepared.where(F.col("split") == "test")).select("retained", "probability", "prediction"), "test_scores")
     counts = met.confusion_matrix(test_scored).first()
     tp, fn, fp, tn = (int(counts[k]) for k in ("tp", "fn", "fp", "tn"))
     auc = met.roc_auc(test_scored, "probability", num_bins=0, counts=(tp + fn, fp + tn))

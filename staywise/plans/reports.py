@@ -94,10 +94,10 @@ def run_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
-    pred = materialize(_baseline_predictions(spark, folder).select("score", "retained"))
+    pred = materialize(_baseline_predictions(spark, folder).select("score", "retained"), "baseline_scores")
     return met.roc_auc_frame(spark, pred, "score", num_bins=1000)
 
 
 def run_roc_auc_exact(spark: SparkSession, folder: str) -> DataFrame:
-    pred = materialize(_baseline_predictions(spark, folder).select("score", "retained"))
+    pred = materialize(_baseline_predictions(spark, folder).select("score", "retained"), "baseline_scores")
     return met.roc_auc_frame(spark, pred, "score", num_bins=0, with_counts=True)

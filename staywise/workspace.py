@@ -42,12 +42,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/staywise/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and continue from the copy.
 
     Used where one result feeds several actions (for example medians and
-    the imputed table) so upstream shuffles run once and a lost executor
-    does not force a recomputation of the whole lineage.
+    the imputed table, or the passes of an iterative fit), so upstream
+    shuffles run once and a lost executor re-reads the copy instead of
+    re-running the whole lineage.  A single job computes and writes the
+    rows; reading the copy back keeps column pruning and filter pushdown.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
