@@ -57,7 +57,12 @@ def fit_classifier(
     max_iter: int = 100,
     tol: float = 1e-6,
 ) -> LogisticRegressionModel:
-    """Weighted binary logistic regression with intercept and no regularisation."""
+    """Weighted binary logistic regression with intercept and no regularisation (MLlib L-BFGS).
+
+    Suited to very wide or sparse inputs.  For dense inputs of up to a few
+    hundred columns ``operators.logistic.fit_weighted_logistic`` reaches
+    the minimum of the weighted log-loss more exactly and in fewer passes.
+    """
     params = dict(
         featuresCol=features_col,
         labelCol="_label",
@@ -99,9 +104,10 @@ def weighted_log_loss(scored: DataFrame, label: str = LABEL, weight_col: str = W
     return scored.agg(F.count(F.lit(1)).alias("n"), (F.sum(w * nll) / F.sum(w)).alias("weighted_log_loss"))
 
 
-def coefficients(spark: SparkSession, model: LogisticRegressionModel, names: Sequence[str]) -> DataFrame:
+def coefficients(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
     """``feature, coefficient`` per input, plus the ``intercept`` row."""
-    values = model.coefficients.toArray().tolist()
+    coefs = model.coefficients
+    values = [float(v) for v in (coefs.toArray() if hasattr(coefs, "toArray") else coefs)]
     if len(values) != len(names):
         raise ValueError(f"model has {len(values)} coefficients but {len(names)} names were given")
     rows = [(n, float(v)) for n, v in zip(names, values)] + [("intercept", float(model.intercept))]

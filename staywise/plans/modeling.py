@@ -3,18 +3,18 @@
 The flow is: feature table -> model rows (title and employer present) ->
 pooled word vectors joined back -> 207-wide feature vector -> class
 weights over all model rows -> deterministic hash split -> weighted,
-unregularised logistic regression -> held-out metrics.
+unregularised logistic regression (distributed Newton steps, see
+``operators.logistic``) -> held-out metrics.
 
-Model rows are checkpointed once before fitting: the optimiser makes many
-passes over the training rows, and a lost executor should re-read a
-checkpoint, not re-run the snapshot shuffle and the text joins.
+Model rows are written to the shared folder once before fitting: the fit
+makes several passes over the training rows, and a lost executor should
+re-read that copy, not re-run the snapshot shuffle and the text joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from staywise.operators import metrics as met
 from staywise.operators import model as mdl
 from staywise.operators import text as txt
+from staywise.operators.logistic import LogisticModel, fit_weighted_logistic, score_logistic
 from staywise.operators.features import FEATURE_COLUMNS, NUMERIC_FEATURES
 from staywise.plans.features import SPLIT_SEED, TRAIN_RATIO, build_job_features, job_features_from_folder, model_rows, write_feature_table
 from staywise.sources.tables import TableFolder
@@ -83,23 +84,27 @@ def numeric_features(rows: DataFrame, numeric_cols: Sequence[str] = NUMERIC_FEAT
 
 
 def prepare_model_input(rows: DataFrame, features_col: str = "features", seed: int = SPLIT_SEED, train_ratio: float = TRAIN_RATIO) -> DataFrame:
-    """Class weights over all rows, the hash split, and an ML vector column.
+    """Class weights over all rows and the hash split, written once.
 
-    The result is checkpointed so the iterative fit and the evaluation read
-    one stable copy.
+    The iterative fit and the evaluation then read one stable copy.
     """
     weighted = mdl.with_class_weights(rows)
     marked = mdl.with_split(weighted, seed, train_ratio, ("id", "pos"))
-    return materialize(marked.withColumn("_vector", array_to_vector(F.col(features_col))), "model_input")
+    return materialize(marked.withColumnRenamed(features_col, "features") if features_col != "features" else marked, "model_input")
 
 
-def fit_on_train(prepared: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> LogisticRegressionModel:
-    return mdl.fit_classifier(prepared.where(F.col("split") == "train"), "_vector", "retained", mdl.WEIGHT, max_iter, tol)
+def fit_on_train(prepared: DataFrame, names: Sequence[str] | None = None) -> LogisticModel:
+    return fit_weighted_logistic(prepared.where(F.col("split") == "train"), "features", "retained", mdl.WEIGHT, names)
 
 
-def evaluate(spark: SparkSession, model: LogisticRegressionModel, prepared: DataFrame) -> DataFrame:
+def score_rows(model: LogisticModel, rows: DataFrame) -> DataFrame:
+    return score_logistic(model, rows, "features")
+
+
+def evaluate(spark: SparkSession, model: LogisticModel, prepared: DataFrame) -> DataFrame:
     """Held-out metrics as one row (``METRIC_SCHEMA``)."""
-    test_scored = materialize(mdl.score(model, prepared.where(F.col("split") == "test")).select("retained", "probability", "prediction"), "test_scores")
+    test = prepared.where(F.col("split") == "test")
+    test_scored = materialize(score_rows(model, test).select("retained", "probability", "prediction"), "test_scores")
     counts = met.confusion_matrix(test_scored).first()
     tp, fn, fp, tn = (int(counts[k]) for k in ("tp", "fn", "fp", "tn"))
     auc = met.roc_auc(test_scored, "probability", num_bins=0, counts=(tp + fn, fp + tn))
@@ -116,12 +121,12 @@ def evaluate(spark: SparkSession, model: LogisticRegressionModel, prepared: Data
 def build_train_and_evaluate(spark: SparkSession, rows: DataFrame, features_col: str = "features"):
     """``(model, metrics, prepared)`` for rows that carry a feature array."""
     prepared = prepare_model_input(rows, features_col)
-    model = fit_on_train(prepared)
+    model = fit_on_train(prepared, feature_names())
     return model, evaluate(spark, model, prepared), prepared
 
 
-def save_model(model: LogisticRegressionModel, path: str) -> str:
-    model.write().save(path)
+def save_model(spark: SparkSession, model: LogisticModel, path: str) -> str:
+    model.save(spark, path)
     return path
 
 
@@ -198,17 +203,17 @@ def run_assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 def run_train_and_evaluate(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Fit on the 207-wide vectors and report held-out metrics; the model is saved."""
     model, metrics, _ = build_train_and_evaluate(spark, _embedded(spark, folder))
-    save_model(model, model_path or scratch_path(spark, "retention_model"))
+    save_model(spark, model, model_path or scratch_path(spark, "retention_model"))
     return metrics
 
 
 def run_fit_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Training rows and the weighted log-loss at the fitted model."""
     prepared = prepare_model_input(_embedded(spark, folder))
-    model = fit_on_train(prepared)
-    save_model(model, model_path or scratch_path(spark, "retention_model"))
+    model = fit_on_train(prepared, feature_names())
+    save_model(spark, model, model_path or scratch_path(spark, "retention_model"))
     train = prepared.where(F.col("split") == "train")
-    loss = mdl.weighted_log_loss(mdl.score(model, train)).first()
+    loss = mdl.weighted_log_loss(score_rows(model, train)).first()
     schema = StructType([StructField("n_train", LongType()), StructField("weighted_log_loss", DoubleType())])
     return spark.createDataFrame([(int(loss["n"]), float(loss["weighted_log_loss"]))], schema)
 
@@ -216,8 +221,8 @@ def run_fit_classifier(spark: SparkSession, folder: str, model_path: str | None
 def run_score_jobs(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
     """Score every model row with the model fitted on the training side; written by (id, pos)."""
     prepared = prepare_model_input(_embedded(spark, folder))
-    model = fit_on_train(prepared)
-    scored = mdl.score(model, prepared).select("id", "pos", "split", "probability", "prediction")
+    model = fit_on_train(prepared, feature_names())
+    scored = score_rows(model, prepared).select("id", "pos", "split", "probability", "prediction")
     path = output_path or scratch_path(spark, "job_scores")
     scored.sortWithinPartitions("id", "pos").write.parquet(path)
     return spark.read.parquet(path)
@@ -225,7 +230,7 @@ def run_score_jobs(spark: SparkSession, folder: str, output_path: str | None = N
 
 def _numeric_model(spark: SparkSession, folder: str):
     prepared = prepare_model_input(_numeric(spark, folder))
-    return prepared, fit_on_train(prepared)
+    return prepared, fit_on_train(prepared, list(NUMERIC_FEATURES))
 
 
 def run_numeric_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +250,7 @@ def run_rank_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 def run_score(spark: SparkSession, folder: str) -> DataFrame:
     prepared, model = _numeric_model(spark, folder)
     test = prepared.where(F.col("split") == "test")
-    return mdl.score(model, test).select("id", "pos", "margin", "probability", "prediction")
+    return score_rows(model, test).select("id", "pos", "margin", "probability", "prediction")
 
 
 def run_retention_end_to_end(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -262,6 +267,6 @@ def run_retention_end_to_end(spark: SparkSession, folder: str, output_dir: str |
     written = spark.read.parquet(f"{out}/features")
     embedded = build_embedded_features(model_rows(written), tables.word_vectors(), tables.lemmas())
     model, metrics, _ = build_train_and_evaluate(spark, embedded)
-    save_model(model, f"{out}/model")
+    save_model(spark, model, f"{out}/model")
     metrics.write.parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
