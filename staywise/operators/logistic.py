@@ -12,7 +12,9 @@ the weighted log-loss, so the fit uses Newton's method instead:
   summed by a global aggregate that combines map-side, so the driver only
   receives one small vector per pass and solves a d x d system
   (pseudo-inverse, so collinear directions are left at zero);
-* a step that does not lower the loss is halved.
+* a step that does not lower the loss is halved;
+* the fit stops when half the Newton decrement (the predicted remaining
+  loss reduction) falls below ``tol``.
 
 The loss is convex, so this reaches the minimum in a few tens of passes.
 For very wide inputs (thousands of columns) the d^2 partials grow large;
@@ -75,7 +77,7 @@ def _column_moments(df: DataFrame, features: str, weight: str):
     return mean, std
 
 
-def _partials(df: DataFrame, features: str, label: str, weight: str, beta: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
+def _partials(df: DataFrame, beta: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
     """Summed ``[w_sum, loss_sum, gradient (d+1), Hessian ((d+1)^2)]`` at ``beta``."""
     k = beta.size
 
@@ -96,10 +98,7 @@ def _partials(df: DataFrame, features: str, label: str, weight: str, beta: np.nd
             acc[2 + k :] += ((Z * (w * p * (1.0 - p))[:, None]).T @ Z).ravel()
         yield pd.DataFrame({"part": [acc.tolist()]})
 
-    rows = df.select(
-        F.col(features).alias("x"), F.col(label).cast("double").alias("y"), F.col(weight).cast("double").alias("w")
-    )
-    parts = rows.mapInPandas(per_partition, "part array<double>")
+    parts = df.mapInPandas(per_partition, "part array<double>")
     total = parts.agg(Summarizer.sum(array_to_vector("part")).alias("t")).select(vector_to_array("t").alias("t")).first()
     return np.array(total["t"]) if total["t"] is not None else np.zeros(2 + k + k * k)
 
@@ -111,17 +110,30 @@ def fit_weighted_logistic(
     weight: str,
     names: Sequence[str] | None = None,
     max_iter: int = 50,
-    tol: float = 1e-10,
+    tol: float = 1e-12,
 ) -> LogisticModel:
     """Minimise ``-sum w (y log p + (1-y) log(1-p)) / sum w`` with an intercept.
 
     ``features`` is a double-array column of fixed width.
     """
-    width = len(train.select(features).first()[0])
-    mean, std = _column_moments(train, features, weight)
+    # The passes re-read the same narrow rows; keep them in executor memory
+    # for the duration of the fit (lost blocks are recomputed from the input).
+    rows = train.select(
+        F.col(features).alias("x"), F.col(label).cast("double").alias("y"), F.col(weight).cast("double").alias("w")
+    ).persist()
+    try:
+        return _fit(rows, max_iter, tol, names)
+    finally:
+        rows.unpersist()
+
+
+def _fit(rows: DataFrame, max_iter: int, tol: float, names) -> LogisticModel:
+    features, label, weight = "x", "y", "w"
+    width = len(rows.select(features).first()[0])
+    mean, std = _column_moments(rows, features, weight)
     k = width + 1
     beta = np.zeros(k)
-    parts = _partials(train, features, label, weight, beta, mean, std)
+    parts = _partials(rows, beta, mean, std)
     w_sum = parts[0]
     if w_sum <= 0:
         raise ValueError("no training rows with positive weight")
@@ -131,20 +143,19 @@ def fit_weighted_logistic(
         grad = parts[2 : 2 + k] / w_sum
         hess = parts[2 + k :].reshape(k, k) / w_sum
         step = np.linalg.pinv(hess, rcond=1e-12, hermitian=True) @ grad
-        if not np.all(np.isfinite(step)) or np.max(np.abs(step)) < tol:
+        # Half the Newton decrement estimates the remaining gap to the minimum;
+        # unlike the step length it ignores flat (collinear) directions.
+        if not np.all(np.isfinite(step)) or float(grad @ step) / 2.0 < tol:
             break
         t = 1.0
         while True:
             candidate = beta - t * step
-            cand_parts = _partials(train, features, label, weight, candidate, mean, std)
+            cand_parts = _partials(rows, candidate, mean, std)
             cand_loss = cand_parts[1] / w_sum
             if cand_loss <= loss + 1e-15 or t < 1e-6:
                 break
             t /= 2.0
-        improvement = loss - cand_loss
         beta, parts, loss = candidate, cand_parts, cand_loss
-        if improvement < tol * max(1.0, abs(loss)) and np.max(np.abs(t * step)) < 1e-6:
-            break
     coefs = beta[:width] / std
     intercept = beta[width] - float(np.sum(beta[:width] * mean / std))
     return LogisticModel(coefs, intercept, float(loss), iterations, list(names or []))

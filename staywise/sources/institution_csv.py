@@ -19,6 +19,9 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    # Names compare exactly; Spark would otherwise trim them when writing.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
