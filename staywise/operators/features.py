@@ -6,11 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from staywise.functions.duration import retained_label
 from staywise.functions.numbers import finite_non_negative
 from staywise.functions.text import has_text
 from staywise.operators.education import STAT_COLUMNS
+from staywise.operators.quantiles import exact_medians
 
 # The six feature columns whose gaps are filled with medians, in report order.
 IMPUTED_COLUMNS = (
@@ -78,8 +80,14 @@ def sanitize_numeric(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS, dtype
 
 
 def column_medians(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS) -> DataFrame:
-    """One row of exact medians (middle pair averaged); NULL for an all-NULL column."""
-    return df.agg(*[F.median(F.col(c).cast("double")).alias(f"median_{c}") for c in cols])
+    """One row of exact medians (middle pair averaged); NULL for an all-NULL column.
+
+    Computed with ``quantiles.exact_medians`` (two bounded passes), and
+    returned as a one-row DataFrame ``median_<col>``.
+    """
+    values = exact_medians(df, cols)
+    schema = StructType([StructField(f"median_{c}", DoubleType()) for c in cols])
+    return df.sparkSession.createDataFrame([tuple(values[c] for c in cols)], schema)
 
 
 def approx_column_medians(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS, accuracy: int = 10000) -> DataFrame:
@@ -99,13 +107,12 @@ def impute_median(
     """Fill NULL and NaN in ``cols`` with the column medians, as doubles.
 
     ``medians`` maps column to value; when omitted they are computed over
-    ``df`` (one aggregation pass, a single row brought to the driver).
+    ``df`` with ``quantiles.exact_medians``.
     Pass medians taken from training rows to keep held-out rows out of the
     imputation.  A column without a median stays NULL.
     """
     if medians is None:
-        row = column_medians(df, cols).first()
-        medians = {c: row[f"median_{c}"] for c in cols}
+        medians = exact_medians(df, cols)
     wanted = set(cols)
     out = []
     for c in df.columns:

@@ -9,6 +9,7 @@ from staywise.functions.hashing import is_train
 from staywise.operators import careers as car
 from staywise.operators import education as edu
 from staywise.operators.companies import filter_by_company_size
+from staywise.operators.quantiles import exact_medians
 from staywise.operators.features import (
     FEATURE_COLUMNS,
     IMPUTED_COLUMNS,
@@ -16,7 +17,6 @@ from staywise.operators.features import (
     approx_column_medians,
     drop_blank_text,
     impute_median,
-    medians_of,
     sanitize_numeric,
     select_features,
 )
@@ -243,7 +243,7 @@ def run_impute_train_medians(spark: SparkSession, folder: str) -> DataFrame:
         "is_train", is_train(SPLIT_SEED, TRAIN_RATIO, F.col("id"), F.col("pos"))
     )
     rows = materialize(rows, "feature_rows")
-    medians = medians_of(column_medians(rows.where("is_train")).first())
+    medians = exact_medians(rows.where("is_train"), IMPUTED_COLUMNS)
     return impute_median(rows, medians=medians).select("id", "pos", "is_train", *IMPUTED_COLUMNS)
 
 
