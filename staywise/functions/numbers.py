@@ -10,7 +10,7 @@ MISSING_MARKER = "––"
 
 _PLAIN_UNSIGNED = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _PLAIN_SIGNED = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def _present(text: Column) -> Column:

@@ -163,6 +163,20 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
     return F.broadcast(names).join(found, ["a", "b"], "left").select("a", "b", F.col("corr").cast("double").alias("corr"))
 
 
+def retention_by_value(df: DataFrame, col: str = "num_past_experience", label: str = LABEL) -> DataFrame:
+    """Per value of ``col``: jobs, jobs with label 1, their share and the mean prior tenure."""
+    return (
+        df.where(F.col(col).isNotNull())
+        .groupBy(F.col(col).cast("int").alias(col))
+        .agg(
+            F.count(F.lit(1)).alias("jobs"),
+            F.count_if(F.col(label) == 1).alias("retained_jobs"),
+            F.avg("avg_past_months").alias("mean_prior_tenure"),
+        )
+        .select(col, "jobs", "retained_jobs", (F.col("retained_jobs") / F.col("jobs")).alias("share"), "mean_prior_tenure")
+    )
+
+
 def label_distribution(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows and share per class, with the total."""
     counts = df.groupBy(F.col(label).cast("int").alias(label)).agg(F.count(F.lit(1)).alias("rows"))

@@ -228,6 +228,14 @@ def run_score_jobs(spark: SparkSession, folder: str, output_path: str | None = N
     return spark.read.parquet(path)
 
 
+def run_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Reliability of the fitted model's held-out probabilities, in ten bins."""
+    prepared = prepare_model_input(_embedded(spark, folder))
+    model = fit_on_train(prepared, feature_names())
+    test = score_rows(model, prepared.where(F.col("split") == "test"))
+    return met.calibration_table(test, "probability", "retained", 10)
+
+
 def _numeric_model(spark: SparkSession, folder: str):
     prepared = prepare_model_input(_numeric(spark, folder))
     return prepared, fit_on_train(prepared, list(NUMERIC_FEATURES))

@@ -164,3 +164,10 @@ FROM totals t"""
 ROC_AUC_SQL = _W + _PRED + _AUC + """SELECT CASE WHEN t.p = 0 OR t.n = 0 THEN NULL
   ELSE (SELECT sum(pos_n * (neg_below + 0.5 * neg_n)) FROM cum) / (t.p * t.n) END AS auc
 FROM totals t"""
+
+RETENTION_BY_PRIOR_JOBS_SQL = _W + """
+SELECT CAST(num_past_experience AS INTEGER) AS num_past_experience, count(*) AS jobs,
+       count(*) FILTER (WHERE retained = 1) AS retained_jobs,
+       count(*) FILTER (WHERE retained = 1) / count(*) AS share,
+       avg(avg_past_months) AS mean_prior_tenure
+FROM job_features WHERE num_past_experience IS NOT NULL GROUP BY num_past_experience"""

@@ -57,6 +57,11 @@ def run_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return rep.correlation_matrix(_features(spark, folder))
 
 
+def run_retention_by_prior_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """How the share of jobs kept a year varies with the number of earlier jobs."""
+    return rep.retention_by_value(_features(spark, folder), "num_past_experience")
+
+
 def run_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return rep.label_distribution(_model_rows(spark, folder))
 

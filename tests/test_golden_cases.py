@@ -147,7 +147,7 @@ def test_amounts_and_percents(spark):
     df = spark.createDataFrame(amounts, "t string, want double")
     for r in df.select("want", parse_amount(F.col("t")).alias("got")).collect():
         assert r.got == pytest.approx(r.want) if r.want is not None else r.got is None
-    percents = [("87%", 0.87), ("4.5%", 0.045), ("45", 0.04), ("45 %", 0.45), ("––", None), ("<1%", None), ("5d%", None), ("", None), ("N/A", None), (None, None)]
+    percents = [("87%", 0.87), ("4.5%", 0.045), ("45", 0.04), ("45 %", 0.45), ("45\u00a0%", 0.45), ("––", None), ("<1%", None), ("5d%", None), ("", None), ("N/A", None), (None, None)]
     df = spark.createDataFrame(percents, "t string, want double")
     for r in df.select("t", "want", parse_percent(F.col("t")).alias("got")).collect():
         assert (r.got == pytest.approx(r.want)) if r.want is not None else r.got is None, tuple(r)

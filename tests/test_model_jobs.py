@@ -140,3 +140,18 @@ def test_end_to_end_writes_metrics(spark, sf001):
     assert metrics.n_train + metrics.n_test == model_rows(job_features_from_folder(spark, sf001)).count()
     assert metrics.tp + metrics.fn + metrics.fp + metrics.tn == metrics.n_test
     assert 0.5 < metrics.auc < 1.0
+
+
+def test_calibration_matches_pandas(spark, sf001):
+    got = {r.bin: r for r in jobs.run_score_calibration(spark, sf001).collect()}
+    prepared = jobs.prepare_model_input(jobs._embedded(spark, sf001))
+    model = jobs.fit_on_train(prepared)
+    test = jobs.score_rows(model, prepared.where("split = 'test'")).select("probability", "retained").toPandas()
+    test["bin"] = np.minimum(10, np.floor(test["probability"] * 10) + 1).astype(int)
+    assert sorted(got) == list(range(1, 11))
+    for b in range(1, 11):
+        part = test[test["bin"] == b]
+        assert got[b].rows == len(part)
+        if len(part):
+            assert got[b].mean_probability == pytest.approx(part["probability"].mean(), abs=1e-9)
+            assert got[b].observed_share == pytest.approx(part["retained"].mean())

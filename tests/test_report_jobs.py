@@ -26,6 +26,7 @@ CASES = {
     "precision_recall_f1": (jobs.run_precision_recall_f1, sql.PRECISION_RECALL_F1_SQL),
     "accuracy": (jobs.run_accuracy, sql.ACCURACY_SQL),
     "roc_auc_exact": (jobs.run_roc_auc_exact, sql.ROC_AUC_EXACT_SQL),
+    "retention_by_prior_jobs": (jobs.run_retention_by_prior_jobs, sql.RETENTION_BY_PRIOR_JOBS_SQL),
 }
 
 
