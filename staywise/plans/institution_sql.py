@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the school-statistics jobs that SQL can state."""
+"""Expected-result SQL (DuckDB dialect) for the school-statistics jobs that SQL can state."""
 
 PENDING_INSTITUTIONS_SQL = """
 SELECT DISTINCT title FROM institution_names n

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report and baseline-metric jobs."""
+"""Expected-result SQL (DuckDB dialect) for the report and baseline-metric jobs."""
 
 from staywise.plans.feature_sql import JOB_FEATURE_CTES
 

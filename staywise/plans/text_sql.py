@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text-feature jobs."""
+"""Expected-result SQL (DuckDB dialect) for the text-feature jobs."""
 
 from staywise.plans.feature_sql import JOB_FEATURE_CTES
 

@@ -1,4 +1,4 @@
-"""Feature jobs against their reference SQL, on a regular and an irregular folder."""
+"""Feature jobs against their expected-result SQL, on a regular and an irregular folder."""
 
 import os
 
@@ -45,7 +45,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, root, folder_name, name):
+def test_matches_expected_sql(spark, root, folder_name, name):
     folder = os.path.join(root, folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} not present")

@@ -1,4 +1,4 @@
-"""Report and baseline-metric jobs against their reference SQL."""
+"""Report and baseline-metric jobs against their expected-result SQL."""
 
 import os
 
@@ -32,7 +32,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, root, folder_name, name):
+def test_matches_expected_sql(spark, root, folder_name, name):
     folder = os.path.join(root, folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} not present")
