@@ -22,7 +22,6 @@ The parsing runs inside an Arrow-batched pandas UDF, one page per call of
 from __future__ import annotations
 
 from collections.abc import Mapping
-from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column
@@ -36,126 +35,129 @@ PAGE_LABELS = {
     "acceptance_text": "Acceptance rate",
 }
 
-_VOID = frozenset(
-    ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
-)
-_IGNORED = frozenset(["script", "style"])
-
-
-class _Element:
-    __slots__ = ("tag", "parent", "children")
-
-    def __init__(self, tag: str, parent: _Element | None):
-        self.tag = tag
-        self.parent = parent
-        self.children: list = []
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = _Element("#document", None)
-        self.stack = [self.root]
-        self.ignoring = 0
-
-    def handle_starttag(self, tag, attrs):
-        if self.ignoring:
-            return
-        if tag in _IGNORED:
-            self.ignoring = 1
-            return
-        node = _Element(tag, self.stack[-1])
-        self.stack[-1].children.append(node)
-        if tag not in _VOID:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        if self.ignoring:
-            return
-        self.stack[-1].children.append(_Element(tag, self.stack[-1]))
-
-    def handle_endtag(self, tag):
-        if self.ignoring:
-            if tag in _IGNORED:
-                self.ignoring = 0
-            return
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        if not self.ignoring:
-            self.stack[-1].children.append(data)
-
+def _make_label_values():
+    """Build ``label_values`` and its helpers as closures.
 
-def _own_text(node: _Element) -> str:
-    return "".join(c for c in node.children if isinstance(c, str))
+    Functions made here are shipped to executors by value with the UDF,
+    so workers need nothing from this package on their import path.
+    """
+    from html.parser import HTMLParser
 
+    void = frozenset(
+        ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
+    )
+    ignored = frozenset(["script", "style"])
 
-def _all_text(node: _Element) -> str:
-    parts = []
-    todo = [node]
-    while todo:
-        cur = todo.pop()
-        if isinstance(cur, str):
-            parts.append(cur)
-        else:
-            todo.extend(reversed(cur.children))
-    return "".join(parts)
+    class Element:
+        __slots__ = ("tag", "parent", "children")
 
+        def __init__(self, tag, parent):
+            self.tag = tag
+            self.parent = parent
+            self.children = []
 
-def _elements(root: _Element):
-    todo = list(reversed([c for c in root.children if not isinstance(c, str)]))
-    while todo:
-        cur = todo.pop()
-        yield cur
-        todo.extend(reversed([c for c in cur.children if not isinstance(c, str)]))
+    class TreeBuilder(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.root = Element("#document", None)
+            self.stack = [self.root]
+            self.ignoring = 0
 
+        def handle_starttag(self, tag, attrs):
+            if self.ignoring:
+                return
+            if tag in ignored:
+                self.ignoring = 1
+                return
+            node = Element(tag, self.stack[-1])
+            self.stack[-1].children.append(node)
+            if tag not in void:
+                self.stack.append(node)
 
-def _next_sibling_element(node: _Element) -> _Element | None:
-    siblings = node.parent.children
-    for later in siblings[siblings.index(node) + 1 :]:
-        if not isinstance(later, str):
-            return later
-    return None
+        def handle_startendtag(self, tag, attrs):
+            if self.ignoring:
+                return
+            self.stack[-1].children.append(Element(tag, self.stack[-1]))
 
+        def handle_endtag(self, tag):
+            if self.ignoring:
+                if tag in ignored:
+                    self.ignoring = 0
+                return
+            for i in range(len(self.stack) - 1, 0, -1):
+                if self.stack[i].tag == tag:
+                    del self.stack[i:]
+                    return
+
+        def handle_data(self, data):
+            if not self.ignoring:
+                self.stack[-1].children.append(data)
+
+    def own_text(node):
+        return "".join(c for c in node.children if isinstance(c, str))
+
+    def all_text(node):
+        parts = []
+        todo = [node]
+        while todo:
+            cur = todo.pop()
+            if isinstance(cur, str):
+                parts.append(cur)
+            else:
+                todo.extend(reversed(cur.children))
+        return "".join(parts)
+
+    def elements(root):
+        todo = list(reversed([c for c in root.children if not isinstance(c, str)]))
+        while todo:
+            cur = todo.pop()
+            yield cur
+            todo.extend(reversed([c for c in cur.children if not isinstance(c, str)]))
+
+    def next_sibling_element(node):
+        siblings = node.parent.children
+        for later in siblings[siblings.index(node) + 1 :]:
+            if not isinstance(later, str):
+                return later
+        return None
+
+    def label_values(html, labels=PAGE_LABELS):
+        """Value text per output field for one page (None where absent)."""
+        out = {name: None for name in labels}
+        if html is None:
+            return out
+        builder = TreeBuilder()
+        builder.feed(html)
+        builder.close()
+        pending = dict(labels)
+        for node in elements(builder.root):
+            if not pending:
+                break
+            own = own_text(node)
+            for name, label in list(pending.items()):
+                if label in own:
+                    del pending[name]
+                    sib = next_sibling_element(node)
+                    if sib is not None:
+                        out[name] = " ".join(all_text(sib).split())
+        return out
 
-def parse_page(html: str) -> _Element:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+    return label_values
 
 
-def label_values(html: str | None, labels: Mapping[str, str] = PAGE_LABELS) -> dict:
-    """Value text per output field for one page (None where absent)."""
-    out = {name: None for name in labels}
-    if html is None:
-        return out
-    root = parse_page(html)
-    pending = dict(labels)
-    for node in _elements(root):
-        if not pending:
-            break
-        own = _own_text(node)
-        for name, label in list(pending.items()):
-            if label in own:
-                del pending[name]
-                sib = _next_sibling_element(node)
-                if sib is not None:
-                    out[name] = " ".join(_all_text(sib).split())
-    return out
+label_values = _make_label_values()
 
 
 def page_values(html: Column, labels: Mapping[str, str] = PAGE_LABELS) -> Column:
     """Struct column of the value texts for ``labels`` (field -> label)."""
     names = list(labels)
+    labels = dict(labels)
     schema = StructType([StructField(n, StringType()) for n in names])
+    parse = _make_label_values()
 
     @F.pandas_udf(schema)
     def extract(pages: pd.Series) -> pd.DataFrame:
-        rows = [label_values(h, labels) for h in pages]
+        rows = [parse(h, labels) for h in pages]
         return pd.DataFrame(rows, columns=names)
 
     return extract(html)
