@@ -125,11 +125,6 @@ def impute_median(
     return df.select(*out)
 
 
-def medians_of(row, cols: Sequence[str] = IMPUTED_COLUMNS) -> dict:
-    """Turn a ``column_medians`` row into a column -> value mapping."""
-    return {c: row[f"median_{c}"] for c in cols}
-
-
 def drop_blank_text(df: DataFrame, cols: Sequence[str] = ("title", "subtitle")) -> DataFrame:
     """Keep rows whose text columns are non-NULL and not blank (U+0020 trimmed)."""
     cond = F.lit(True)

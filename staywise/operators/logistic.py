@@ -77,9 +77,42 @@ def _column_moments(df: DataFrame, features: str, weight: str):
     return mean, std
 
 
+# Up to this many coefficients the sums are plain SQL aggregates on the JVM;
+# wider models use per-partition NumPy (the number of sums grows as k^2).
+MAX_SQL_COEFFICIENTS = 24
+
+
+def _softplus(z: Column) -> Column:
+    return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
+
+
+def _partials_sql(df: DataFrame, beta: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
+    k = beta.size
+    z = [(F.col("x")[j] - F.lit(float(mean[j]))) / F.lit(float(std[j])) for j in range(k - 1)] + [F.lit(1.0)]
+    margin = F.lit(0.0)
+    for j in range(k):
+        margin = margin + F.lit(float(beta[j])) * z[j]
+    rows = df.select("y", "w", *[zj.alias(f"z{j}") for j, zj in enumerate(z)], margin.alias("m"))
+    rows = rows.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))))
+    w, y, p, m = F.col("w"), F.col("y"), F.col("p"), F.col("m")
+    aggs = [F.sum(w).alias("ws"), F.sum(w * (y * _softplus(-m) + (F.lit(1.0) - y) * _softplus(m))).alias("ls")]
+    aggs += [F.sum(w * (p - y) * F.col(f"z{j}")).alias(f"g{j}") for j in range(k)]
+    curv = w * p * (F.lit(1.0) - p)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    aggs += [F.sum(curv * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"h{i}_{j}") for i, j in pairs]
+    row = rows.agg(*aggs).first()
+    hess = np.zeros((k, k))
+    for i, j in pairs:
+        hess[i, j] = hess[j, i] = row[f"h{i}_{j}"] or 0.0
+    grad = np.array([row[f"g{j}"] or 0.0 for j in range(k)])
+    return np.concatenate([[row["ws"] or 0.0, row["ls"] or 0.0], grad, hess.ravel()])
+
+
 def _partials(df: DataFrame, beta: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
     """Summed ``[w_sum, loss_sum, gradient (d+1), Hessian ((d+1)^2)]`` at ``beta``."""
     k = beta.size
+    if k <= MAX_SQL_COEFFICIENTS:
+        return _partials_sql(df, beta, mean, std)
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = np.zeros(2 + k + k * k)

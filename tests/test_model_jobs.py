@@ -155,3 +155,15 @@ def test_calibration_matches_pandas(spark, sf001):
         if len(part):
             assert got[b].mean_probability == pytest.approx(part["probability"].mean(), abs=1e-9)
             assert got[b].observed_share == pytest.approx(part["retained"].mean())
+
+
+def test_mllib_alternative_lands_near_the_newton_optimum(spark, numeric_input):
+    from pyspark.ml.functions import array_to_vector
+
+    newton = jobs.fit_on_train(numeric_input)
+    train = numeric_input.where("split = 'train'").withColumn("vec", array_to_vector("features"))
+    lbfgs = mdl.fit_classifier(train, "vec", "retained", mdl.WEIGHT)
+    scored = mdl.score(lbfgs, train)
+    loss = mdl.weighted_log_loss(scored).first()["weighted_log_loss"]
+    assert loss >= newton.loss - 1e-9
+    assert loss == pytest.approx(newton.loss, abs=1e-4)
