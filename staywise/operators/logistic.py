@@ -17,6 +17,8 @@ the weighted log-loss, so the fit uses Newton's method instead:
   loss reduction) falls below ``tol``.
 
 The loss is convex, so this reaches the minimum in a few tens of passes.
+Where a few rows are almost separable the infimum is approached only
+linearly; the default ``tol`` stops within about 1e-9 of it.
 For very wide inputs (thousands of columns) the d^2 partials grow large;
 ``model.fit_classifier`` (MLlib L-BFGS) is the alternative there.
 """
@@ -143,7 +145,7 @@ def fit_weighted_logistic(
     weight: str,
     names: Sequence[str] | None = None,
     max_iter: int = 50,
-    tol: float = 1e-12,
+    tol: float = 1e-9,
 ) -> LogisticModel:
     """Minimise ``-sum w (y log p + (1-y) log(1-p)) / sum w`` with an intercept.
 

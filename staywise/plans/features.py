@@ -256,8 +256,9 @@ def job_features_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 def run_job_features(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
     """Build and write the feature table, then return it as written."""
     path = output_path or scratch_path(spark, "job_features")
-    write_feature_table(job_features_from_folder(spark, folder), path)
-    return spark.read.parquet(path)
+    features = job_features_from_folder(spark, folder)
+    write_feature_table(features, path)
+    return spark.read.schema(features.schema).parquet(path)
 
 
 def run_drop_blank_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -225,7 +225,7 @@ def run_score_jobs(spark: SparkSession, folder: str, output_path: str | None = N
     scored = score_rows(model, prepared).select("id", "pos", "split", "probability", "prediction")
     path = output_path or scratch_path(spark, "job_scores")
     scored.sortWithinPartitions("id", "pos").write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(scored.schema).parquet(path)
 
 
 def run_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,9 +272,9 @@ def run_retention_end_to_end(spark: SparkSession, folder: str, output_dir: str |
     out = output_dir or scratch_path(spark, "retention_run")
     features = build_job_features(tables.profile_snapshots(), tables.institutions())
     write_feature_table(features, f"{out}/features")
-    written = spark.read.parquet(f"{out}/features")
+    written = spark.read.schema(features.schema).parquet(f"{out}/features")
     embedded = build_embedded_features(model_rows(written), tables.word_vectors(), tables.lemmas())
     model, metrics, _ = build_train_and_evaluate(spark, embedded)
     save_model(spark, model, f"{out}/model")
     metrics.write.parquet(f"{out}/metrics")
-    return spark.read.parquet(f"{out}/metrics")
+    return spark.read.schema(metrics.schema).parquet(f"{out}/metrics")

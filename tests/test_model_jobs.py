@@ -114,6 +114,7 @@ def test_full_width_fit_reaches_the_minimum(spark, sf001):
     assert result.n_train == len(y)
     beta = _newton_standardized(X, y, w)
     assert result.weighted_log_loss == pytest.approx(_loss(X, y, w, beta), abs=1e-7)
+    assert result.weighted_log_loss >= _loss(X, y, w, beta) - 1e-9
 
 
 def test_splits_are_disjoint_complete_and_partition_free(spark, sf001):
