@@ -200,11 +200,23 @@ def attach_history(jobs: DataFrame) -> DataFrame:
     )
 
 
-def prior_jobs(eligible: DataFrame) -> DataFrame:
-    """The ordered ``duration_short`` texts of the jobs before each job."""
-    return eligible.select("id", F.col("jobs.duration_short").alias("durations"), F.posexplode("jobs").alias("pos", "job")).select(
-        "id", F.col("pos").cast("int").alias("pos"), F.slice("durations", 1, F.col("pos")).alias("prior_durations")
-    )
+def prior_jobs(eligible: DataFrame, order: str = "array") -> DataFrame:
+    """The ordered ``duration_short`` texts of the jobs before each job.
+
+    ``order='array'`` takes the entries listed before the job (empty at the
+    first entry); ``order='reversed'`` takes those listed after it, nearest
+    first, for profiles that list the newest job first.
+    """
+    base = eligible.select("id", F.col("jobs.duration_short").alias("durations"), F.posexplode("jobs").alias("pos", "job"))
+    pos = F.col("pos").cast("int")
+    if order == "array":
+        prior = F.slice("durations", 1, pos)
+    elif order == "reversed":
+        later = F.slice("durations", pos + 2, F.greatest(F.size("durations") - pos - 1, F.lit(0)))
+        prior = F.coalesce(later, F.array().cast("array<string>"))
+    else:
+        raise ValueError(f"unknown order {order!r}; use 'array' or 'reversed'")
+    return base.select("id", pos.alias("pos"), prior.alias("prior_durations"))
 
 
 def explode_prior_jobs(eligible: DataFrame) -> DataFrame:

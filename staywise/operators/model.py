@@ -43,8 +43,15 @@ def with_split(
     return df.withColumn(split_col, F.when(train, F.lit("train")).otherwise(F.lit("test")))
 
 
-def split_train_test(df: DataFrame, seed: int = 42, train_ratio: float = 0.8, keys: Sequence[str] = ("id", "pos")):
-    """``(train, test)`` by the deterministic hash split."""
+def split_train_test(df: DataFrame, seed: int = 42, train_ratio: float = 0.8, keys: Sequence[str] | None = ("id", "pos")):
+    """``(train, test)`` by the deterministic hash split of ``keys``.
+
+    ``keys=None`` uses Spark's ``randomSplit`` instead, an unstratified row
+    sample whose sides can change with the partitioning of ``df``.
+    """
+    if keys is None:
+        train, test = df.randomSplit([train_ratio, 1.0 - train_ratio], seed=seed)
+        return train, test
     marked = with_split(df, seed, train_ratio, keys, "_split")
     return marked.where(F.col("_split") == "train").drop("_split"), marked.where(F.col("_split") == "test").drop("_split")
 

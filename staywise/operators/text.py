@@ -35,9 +35,14 @@ def text_documents(df: DataFrame, text_cols: Sequence[str] = ("title", "subtitle
     return df.select(F.explode(parts).alias("text")).where(F.col("text").isNotNull()).distinct()
 
 
-def tokenize(docs: DataFrame) -> DataFrame:
-    """``text, token_index, token``: ordered lower-case tokens of each text."""
-    return docs.select("text", F.posexplode(tokens_of(F.col("text"))).alias("token_index", "token")).select(
+def tokenize(docs: DataFrame, pattern: str | None = None) -> DataFrame:
+    """``text, token_index, token``: ordered lower-case tokens of each text.
+
+    ``pattern`` (a Java regular expression matched against the lower-cased
+    text) replaces the default token rule.
+    """
+    toks = tokens_of(F.col("text")) if pattern is None else F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0)
+    return docs.select("text", F.posexplode(toks).alias("token_index", "token")).select(
         "text", F.col("token_index").cast("int").alias("token_index"), "token"
     )
 
@@ -50,11 +55,17 @@ def lemmatize(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
     return joined.select("text", "token_index", "token", F.coalesce("_lemma", "token").alias("lemma"))
 
 
-def lookup_vectors(lemmatized: DataFrame, word_vectors: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
-    """Add ``known`` and ``vector`` (float array; zeros for unknown words)."""
+def lookup_vectors(lemmatized: DataFrame, word_vectors: DataFrame, dim: int = VECTOR_DIM, oov: str = "zero") -> DataFrame:
+    """Add ``known`` and ``vector`` (float array).
+
+    ``oov='zero'`` gives unknown words a zero vector; ``oov='skip'`` drops
+    their rows.
+    """
+    if oov not in ("zero", "skip"):
+        raise ValueError(f"unknown oov mode {oov!r}; use 'zero' or 'skip'")
     used = lemmatized.select(F.col("lemma").alias("word")).distinct()
     table = word_vectors.join(used, "word", "left_semi").select(F.col("word").alias("_word"), F.col("vector").alias("_vector"))
-    joined = lemmatized.join(table, F.col("lemma") == F.col("_word"), "left")
+    joined = lemmatized.join(table, F.col("lemma") == F.col("_word"), "left" if oov == "zero" else "inner")
     return joined.select(
         "text",
         "token_index",
@@ -125,3 +136,16 @@ def attach_text_vectors(df: DataFrame, vectors: DataFrame, text_cols: Sequence[s
         out = out.join(v, F.col(c) == F.col(f"_{c}_text"), "left").drop(f"_{c}_text")
         out = out.withColumn(f"{c}_vec", F.coalesce(F.col(f"{c}_vec"), zeros(dim)))
     return out
+
+
+def assemble_features(
+    df: DataFrame,
+    text_cols: Sequence[str],
+    numeric_cols: Sequence[str],
+    output_col: str = "features",
+) -> DataFrame:
+    """Add ``output_col`` as a dense ML vector: ``<col>_vec`` arrays, then numeric columns.
+
+    The text vector columns must already be attached (``attach_text_vectors``).
+    """
+    return df.withColumn(output_col, array_to_vector(feature_array(text_cols, numeric_cols)))

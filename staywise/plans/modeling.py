@@ -125,6 +125,25 @@ def build_train_and_evaluate(spark: SparkSession, rows: DataFrame, features_col:
     return model, evaluate(spark, model, prepared), prepared
 
 
+def retention_pipeline(
+    spark: SparkSession,
+    snapshots: DataFrame,
+    institutions: DataFrame,
+    word_vectors: DataFrame,
+    lemmas: DataFrame | None = None,
+):
+    """The whole flow over DataFrames: ``(model, metrics)``.
+
+    Features with medians over all job rows, then the blank-text filter,
+    text vectors, class weights over the remaining rows, the hash split,
+    the fit and the held-out metrics.
+    """
+    features = build_job_features(snapshots, institutions)
+    embedded = build_embedded_features(model_rows(features), word_vectors, lemmas)
+    model, metrics, _ = build_train_and_evaluate(spark, embedded)
+    return model, metrics
+
+
 def save_model(spark: SparkSession, model: LogisticModel, path: str) -> str:
     model.save(spark, path)
     return path

@@ -218,3 +218,22 @@ def test_metrics_on_empty_and_one_class(spark):
     assert tuple(met.precision_recall_f1(met.confusion_matrix(empty)).first()) == (0.0, 0.0, 0.0)
     one = spark.createDataFrame([(1, 0.7, 1.0), (1, 0.2, 0.0)], "retained int, score double, prediction double")
     assert met.roc_auc(one, "score") is None
+
+
+def test_prior_jobs_both_orders(spark):
+    from staywise.operators.careers import prior_jobs
+
+    jobs = [("a", None, None, "1 year", "1 year"), ("b", None, None, None, None), ("c", None, None, "2 years", "2 years")]
+    schema = "id string, jobs array<struct<title:string,subtitle:string,company_id:bigint,duration:string,duration_short:string>>"
+    df = spark.createDataFrame([("p", jobs)], schema)
+    fwd = {r.pos: r.prior_durations for r in prior_jobs(df).collect()}
+    rev = {r.pos: r.prior_durations for r in prior_jobs(df, "reversed").collect()}
+    assert fwd == {0: [], 1: ["1 year"], 2: ["1 year", None]}
+    assert rev == {0: [None, "2 years"], 1: ["2 years"], 2: []}
+
+
+def test_lookup_skip_drops_unknown_words(spark):
+    vectors = spark.createDataFrame([("data", [1.0, 0.0])], StructType([StructField("word", StringType()), StructField("vector", ArrayType(FloatType()))]))
+    rows = spark.createDataFrame([("t", 0, "data"), ("t", 1, "wizard")], "text string, token_index int, lemma string")
+    assert txt.lookup_vectors(rows, vectors, dim=2).count() == 2
+    assert [r.lemma for r in txt.lookup_vectors(rows, vectors, dim=2, oov="skip").collect()] == ["data"]
