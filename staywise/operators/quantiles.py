@@ -39,8 +39,11 @@ def _bracket_counts(df: DataFrame, cols: Sequence[str], brackets: dict) -> dict:
         F.array(*[F.struct(F.lit(i).alias("k"), F.col(cols[i]).cast("double").alias("v")) for i in keys])
     ).alias("e")
     long = df.select(entries).select("e.k", "e.v").where(F.col("v").isNotNull())
-    lo = F.element_at(F.array(*[F.lit(float(brackets[i][0])) for i in keys]), F.array_position(F.array(*[F.lit(i) for i in keys]), F.col("k")).cast("int"))
-    hi = F.element_at(F.array(*[F.lit(float(brackets[i][1])) for i in keys]), F.array_position(F.array(*[F.lit(i) for i in keys]), F.col("k")).cast("int"))
+    lo = hi = None
+    for i in keys:
+        is_key = F.col("k") == F.lit(i)
+        lo = F.when(is_key, F.lit(float(brackets[i][0]))) if lo is None else lo.when(is_key, F.lit(float(brackets[i][0])))
+        hi = F.when(is_key, F.lit(float(brackets[i][1]))) if hi is None else hi.when(is_key, F.lit(float(brackets[i][1])))
     where = F.when(F.col("v") < lo, F.lit("below")).when(F.col("v") <= hi, F.lit("in")).otherwise(F.lit("above"))
     tagged = long.select("k", where.alias("where"), F.when(where == "in", F.col("v")).alias("v"))
     rows = tagged.groupBy("k", "where", "v").agg(F.count(F.lit(1)).alias("n")).collect()

@@ -17,6 +17,7 @@ see a complete snapshot.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,9 +36,9 @@ def _pointer(output_path: str) -> str:
 def current_version(spark: SparkSession, output_path: str) -> int | None:
     try:
         row = spark.read.parquet(_pointer(output_path)).first()
-    except Exception as exc:  # no pointer yet: the table is empty
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
-            return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None  # no batch has been applied yet
         raise
     return None if row is None else int(row["version"])
 
