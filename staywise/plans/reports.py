@@ -8,7 +8,6 @@ and so gives the metrics an exactly checkable input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staywise.operators import metrics as met
 from staywise.operators import model as mdl
