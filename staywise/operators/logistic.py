@@ -164,7 +164,10 @@ def fit_weighted_logistic(
 
 def _fit(rows: DataFrame, max_iter: int, tol: float, names) -> LogisticModel:
     features, label, weight = "x", "y", "w"
-    width = len(rows.select(features).first()[0])
+    sample = rows.select(features).first()
+    if sample is None:
+        raise ValueError("no training rows to fit")
+    width = len(sample[0])
     mean, std = _column_moments(rows, features, weight)
     k = width + 1
     beta = np.zeros(k)

@@ -47,12 +47,12 @@ def _bracket_counts(df: DataFrame, cols: Sequence[str], brackets: dict) -> dict:
     where = F.when(F.col("v") < lo, F.lit("below")).when(F.col("v") <= hi, F.lit("in")).otherwise(F.lit("above"))
     tagged = long.select("k", where.alias("where"), F.when(where == "in", F.col("v")).alias("v"))
     rows = tagged.groupBy("k", "where", "v").agg(F.count(F.lit(1)).alias("n")).collect()
-    out = {i: {"below": 0, "values": []} for i in keys}
+    out = {i: {"below": 0, "above": 0, "values": []} for i in keys}
     for r in rows:
-        if r["where"] == "below":
-            out[r["k"]]["below"] = r["n"]
-        elif r["where"] == "in":
+        if r["where"] == "in":
             out[r["k"]]["values"].append((r["v"], r["n"]))
+        else:
+            out[r["k"]][r["where"]] = r["n"]
     for i in keys:
         out[i]["values"].sort(key=lambda t: (t[0] != t[0], t[0]))  # NaN last
     return out
@@ -73,9 +73,12 @@ def _pick(below: int, values: list, r1: int, r2: int):
     return (v1 + v2) / 2.0
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> dict:
-    """Exact median (middle pair averaged) of each column; None when all NULL."""
-    cols = list(cols)
+def sketch_columns(cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> list:
+    """First-pass aggregates (count, bracket, min, max) for ``exact_medians``.
+
+    They can be computed on their own or observed while a table is written
+    (``DataFrame.observe``); the exact counts always come from the second pass.
+    """
     margin = 3.0 / accuracy
     aggs = []
     for i, c in enumerate(cols):
@@ -86,7 +89,17 @@ def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_AC
             F.min(x).alias(f"lo{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
-    first = df.agg(*aggs).first()
+    return aggs
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY, sketch: dict | None = None) -> dict:
+    """Exact median (middle pair averaged) of each column; None when all NULL.
+
+    ``sketch`` is the result of ``sketch_columns`` over ``df`` when it was
+    already computed (for example observed during a write).
+    """
+    cols = list(cols)
+    first = sketch if sketch is not None else df.agg(*sketch_columns(cols, accuracy)).first().asDict()
     result = {c: None for c in cols}
     todo = {i: (first[f"b{i}"][0], first[f"b{i}"][1]) for i in range(len(cols)) if first[f"n{i}"]}
     full = {i: (first[f"lo{i}"], first[f"hi{i}"]) for i in todo}
@@ -96,8 +109,10 @@ def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_AC
         found = _bracket_counts(df, cols, todo)
         missed = {}
         for i in todo:
-            r1, r2 = _middle_ranks(first[f"n{i}"])
-            value = _pick(found[i]["below"], found[i]["values"], r1, r2)
+            f = found[i]
+            n = f["below"] + f["above"] + sum(c for _, c in f["values"])
+            r1, r2 = _middle_ranks(n)
+            value = _pick(f["below"], f["values"], r1, r2)
             if value is None:
                 missed[i] = full[i]
             else:

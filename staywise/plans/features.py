@@ -9,7 +9,7 @@ from staywise.functions.hashing import is_train
 from staywise.operators import careers as car
 from staywise.operators import education as edu
 from staywise.operators.companies import filter_by_company_size
-from staywise.operators.quantiles import exact_medians
+from staywise.operators.quantiles import exact_medians, sketch_columns
 from staywise.operators.features import (
     FEATURE_COLUMNS,
     IMPUTED_COLUMNS,
@@ -21,7 +21,7 @@ from staywise.operators.features import (
     select_features,
 )
 from staywise.sources.tables import TableFolder
-from staywise.workspace import materialize, scratch_path
+from staywise.workspace import materialize, materialize_observed, scratch_path
 
 SPLIT_SEED = 42
 TRAIN_RATIO = 0.8
@@ -80,9 +80,12 @@ def build_job_features(
     final table read one copy instead of repeating the snapshot shuffle.
     """
     rows = build_feature_rows(snapshots, institutions, company_snapshots, min_company_size, label_rule)
-    if keep:
-        rows = materialize(rows, "feature_rows")
-    return impute_median(rows).select(*FEATURE_COLUMNS)
+    if not keep:
+        return impute_median(rows).select(*FEATURE_COLUMNS)
+    # The first median pass is observed while the rows are written.
+    rows, sketch = materialize_observed(rows, sketch_columns(IMPUTED_COLUMNS), "feature_rows")
+    medians = exact_medians(rows, IMPUTED_COLUMNS, sketch=sketch)
+    return impute_median(rows, medians=medians).select(*FEATURE_COLUMNS)
 
 
 def model_rows(features: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -54,3 +54,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_observed(df: DataFrame, metrics: list, name: str = "stage") -> tuple[DataFrame, dict]:
+    """``materialize`` that also computes aggregate ``metrics`` during the write.
+
+    The metrics come from the same job as the write (``DataFrame.observe``),
+    so no extra pass over ``df`` is needed; they are returned as a dict.
+    """
+    observation = Observation(f"{name}-{uuid.uuid4().hex}")
+    path = scratch_path(df.sparkSession, name)
+    df.observe(observation, *metrics).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
