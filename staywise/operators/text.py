@@ -7,7 +7,9 @@ one row per partition before the shuffle.  Lookups against the lemma and
 vector tables use only the vocabulary that actually occurs.  No broadcast is
 forced: Spark broadcasts a lookup whose estimated or run-time size is under
 the broadcast threshold and otherwise plans a shuffle join, in which
-adaptive execution splits the partition of a hot word or title.  Pooling groups the token rows of
+adaptive execution splits the partition of a hot word or title.  The pooled
+vectors are broadcast back to the rows only after counting the distinct
+texts (see ``attach_text_vectors``).  Pooling groups the token rows of
 one text, which are already partitioned by text after the distinct step.
 """
 
@@ -127,9 +129,27 @@ def feature_array(text_cols: Sequence[str], numeric_cols: Sequence[str]) -> Colu
     return F.concat(*pieces)
 
 
-def attach_text_vectors(df: DataFrame, vectors: DataFrame, text_cols: Sequence[str] = ("title", "subtitle"), dim: int = VECTOR_DIM) -> DataFrame:
-    """Join each text column's pooled vector back as ``<col>_vec``."""
-    table = vectors
+# Pooled vectors of at most this many distinct texts (about 0.9 kB each) are
+# broadcast to the rows; beyond it the vectors are joined with shuffles.
+MAX_BROADCAST_TEXTS = 100_000
+
+
+def attach_text_vectors(
+    df: DataFrame,
+    vectors: DataFrame,
+    text_cols: Sequence[str] = ("title", "subtitle"),
+    dim: int = VECTOR_DIM,
+    distinct_texts: int | None = None,
+) -> DataFrame:
+    """Join each text column's pooled vector back as ``<col>_vec``.
+
+    ``distinct_texts`` is the number of rows of ``vectors`` when known (it
+    is checked against ``MAX_BROADCAST_TEXTS``).  Broadcasting keeps the
+    rows where they are; otherwise each text column costs a shuffle of the
+    rows, in which adaptive execution splits a hot title.
+    """
+    small = distinct_texts is not None and distinct_texts <= MAX_BROADCAST_TEXTS
+    table = F.broadcast(vectors) if small else vectors
     out = df
     for c in text_cols:
         v = table.select(F.col("text").alias(f"_{c}_text"), F.col("vector").alias(f"{c}_vec"))

@@ -73,7 +73,9 @@ def build_embedded_features(
     cheap per distinct text, and filtering first keeps unused texts out.
     """
     vectors = txt.text_vectors(rows, word_vectors, lemmas, text_cols, dim, oov)
-    joined = txt.attach_text_vectors(rows, vectors, text_cols, dim)
+    # Size check for the broadcast of pooled vectors: count at most limit + 1 texts.
+    texts = txt.text_documents(rows, text_cols).limit(txt.MAX_BROADCAST_TEXTS + 1).count()
+    joined = txt.attach_text_vectors(rows, vectors, text_cols, dim, distinct_texts=texts)
     out = joined.withColumn(output_col, txt.feature_array(text_cols, numeric_cols))
     return out.drop(*[f"{c}_vec" for c in text_cols])
 
