@@ -76,8 +76,8 @@ def _pick(below: int, values: list, r1: int, r2: int):
 def sketch_columns(cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> list:
     """First-pass aggregates (count, bracket, min, max) for ``exact_medians``.
 
-    They can be computed on their own or observed while a table is written
-    (``DataFrame.observe``); the exact counts always come from the second pass.
+    The exact counts always come from the second pass, so the sketch may
+    come from an earlier pass over the same rows.
     """
     margin = 3.0 / accuracy
     aggs = []
@@ -96,7 +96,7 @@ def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_AC
     """Exact median (middle pair averaged) of each column; None when all NULL.
 
     ``sketch`` is the result of ``sketch_columns`` over ``df`` when it was
-    already computed (for example observed during a write).
+    already computed.
     """
     cols = list(cols)
     first = sketch if sketch is not None else df.agg(*sketch_columns(cols, accuracy)).first().asDict()
