@@ -104,13 +104,26 @@ def score_rows(model: LogisticModel, rows: DataFrame) -> DataFrame:
 
 
 def evaluate(spark: SparkSession, model: LogisticModel, prepared: DataFrame) -> DataFrame:
-    """Held-out metrics as one row (``METRIC_SCHEMA``)."""
-    test = prepared.where(F.col("split") == "test")
-    test_scored = materialize(score_rows(model, test).select("retained", "probability", "prediction"), "test_scores")
-    counts = met.confusion_matrix(test_scored).first()
+    """Held-out metrics as one row (``METRIC_SCHEMA``).
+
+    One aggregate over the scored rows gives the training-row count and
+    the test confusion counts; the exact AUC is computed by MLlib's
+    distributed evaluator over the test rows.
+    """
+    scored = score_rows(model, prepared)
+    test = F.col("split") == "test"
+    y = F.col("retained") == 1
+    p = F.col("prediction") == 1
+    counts = scored.agg(
+        F.count_if(F.col("split") == "train").alias("n_train"),
+        F.count_if(test & y & p).alias("tp"),
+        F.count_if(test & y & ~p).alias("fn"),
+        F.count_if(test & ~y & p).alias("fp"),
+        F.count_if(test & ~y & ~p).alias("tn"),
+    ).first()
+    n_train = int(counts["n_train"])
     tp, fn, fp, tn = (int(counts[k]) for k in ("tp", "fn", "fp", "tn"))
-    auc = met.roc_auc(test_scored, "probability", num_bins=0, counts=(tp + fn, fp + tn))
-    n_train = prepared.where(F.col("split") == "train").count()
+    auc = met.roc_auc(scored.where(test), "probability", num_bins=0, counts=(tp + fn, fp + tn))
     precision = tp / (tp + fp) if tp + fp else 0.0
     recall = tp / (tp + fn) if tp + fn else 0.0
     f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
