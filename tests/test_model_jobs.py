@@ -168,3 +168,11 @@ def test_mllib_alternative_lands_near_the_newton_optimum(spark, numeric_input):
     loss = mdl.weighted_log_loss(scored).first()["weighted_log_loss"]
     assert loss >= newton.loss - 1e-9
     assert loss == pytest.approx(newton.loss, abs=1e-4)
+
+
+def test_empty_training_set_fails_clearly(spark):
+    from staywise.operators.logistic import fit_weighted_logistic
+
+    empty = spark.createDataFrame([], "features array<double>, retained int, class_weight double")
+    with pytest.raises(ValueError, match="no training rows"):
+        fit_weighted_logistic(empty, "features", "retained", "class_weight")
