@@ -57,12 +57,20 @@ def _upsert(output_path: str):
         version = current_version(spark, output_path)
         if version is not None and version >= batch_id:
             return  # this batch was already applied before a restart
-        changed = batch.select(*OUTPUT_COLUMNS)
-        current = read_current(spark, output_path)
-        if current is not None:
-            kept = current.join(changed.select("university"), "university", "left_anti")
-            changed = kept.unionByName(changed)
-        changed.write.mode("overwrite").parquet(f"{output_path}/v={batch_id}")
+        # The batch is read twice below (keys and rows); keep it so the
+        # micro-batch's stateful plan runs once.
+        changed = batch.select(*OUTPUT_COLUMNS).persist()
+        try:
+            if changed.limit(1).count() == 0:
+                return
+            current = read_current(spark, output_path)
+            merged = changed
+            if current is not None:
+                kept = current.join(changed.select("university"), "university", "left_anti")
+                merged = kept.unionByName(changed)
+            merged.write.mode("overwrite").parquet(f"{output_path}/v={batch_id}")
+        finally:
+            changed.unpersist()
         spark.createDataFrame([(batch_id,)], "version long").coalesce(1).write.mode("overwrite").parquet(_pointer(output_path))
 
     return apply
