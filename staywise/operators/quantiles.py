@@ -12,7 +12,11 @@ median is found in two passes:
    map-side combining.
 
 The bracket holds about ``6 n / accuracy`` values, so only a small table
-reaches the driver, which walks it to the exact middle rank(s).  Should a
+reaches the driver, which walks it to the exact middle rank(s).  When that
+would exceed ``MAX_COLLECT`` values (very large inputs), the bracket is
+first narrowed: one pass counts the values below and inside it, and a
+sketch restricted to the bracket shrinks it by a factor of about
+``accuracy / 6``.  Should a
 bracket miss the middle ranks (possible only for tiny inputs), that column
 is redone with the full value range.  NULLs are skipped; NaN counts as a
 value larger than any other, as in Spark's ordering.
@@ -39,11 +43,7 @@ def _bracket_counts(df: DataFrame, cols: Sequence[str], brackets: dict) -> dict:
         F.array(*[F.struct(F.lit(i).alias("k"), F.col(cols[i]).cast("double").alias("v")) for i in keys])
     ).alias("e")
     long = df.select(entries).select("e.k", "e.v").where(F.col("v").isNotNull())
-    lo = hi = None
-    for i in keys:
-        is_key = F.col("k") == F.lit(i)
-        lo = F.when(is_key, F.lit(float(brackets[i][0]))) if lo is None else lo.when(is_key, F.lit(float(brackets[i][0])))
-        hi = F.when(is_key, F.lit(float(brackets[i][1]))) if hi is None else hi.when(is_key, F.lit(float(brackets[i][1])))
+    lo, hi = _where_key(keys, brackets, F.col("k"))
     where = F.when(F.col("v") < lo, F.lit("below")).when(F.col("v") <= hi, F.lit("in")).otherwise(F.lit("above"))
     tagged = long.select("k", where.alias("where"), F.when(where == "in", F.col("v")).alias("v"))
     rows = tagged.groupBy("k", "where", "v").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -92,17 +92,71 @@ def sketch_columns(cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> lis
     return aggs
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY, sketch: dict | None = None) -> dict:
+# Most (value, count) rows collected per column; larger brackets are narrowed first.
+MAX_COLLECT = 1_000_000
+
+
+def _where_key(keys, brackets, k):
+    """Per-row bracket bounds for the column key ``k``."""
+    lo = hi = None
+    for i in keys:
+        is_key = k == F.lit(i)
+        lo = F.when(is_key, F.lit(float(brackets[i][0]))) if lo is None else lo.when(is_key, F.lit(float(brackets[i][0])))
+        hi = F.when(is_key, F.lit(float(brackets[i][1]))) if hi is None else hi.when(is_key, F.lit(float(brackets[i][1])))
+    return lo, hi
+
+
+def _narrow(df: DataFrame, cols: Sequence[str], brackets: dict, accuracy: int) -> dict:
+    """Shrink brackets that hold too many values: count below/inside, then sketch inside.
+
+    Two passes, each returning a handful of numbers per column.
+    """
+    keys = list(brackets)
+    inside = {i: (F.col(cols[i]).cast("double") >= F.lit(float(brackets[i][0]))) & (F.col(cols[i]).cast("double") <= F.lit(float(brackets[i][1]))) for i in keys}
+    aggs = []
+    for i in keys:
+        x = F.col(cols[i]).cast("double")
+        aggs += [F.count(x).alias(f"n{i}"), F.count_if(x < F.lit(float(brackets[i][0]))).alias(f"b{i}"), F.count_if(inside[i]).alias(f"m{i}")]
+    c = df.agg(*aggs).first()
+    margin = 3.0 / accuracy
+    sketches = []
+    quantiles = {}
+    for i in keys:
+        n, below, m = c[f"n{i}"], c[f"b{i}"], c[f"m{i}"]
+        r1, r2 = _middle_ranks(n)
+        q1 = max(0.0, (r1 - below - 1) / max(m, 1) - margin)
+        q2 = min(1.0, (r2 - below) / max(m, 1) + margin)
+        quantiles[i] = m
+        sketches.append(F.percentile_approx(F.when(inside[i], F.col(cols[i]).cast("double")), [q1, q2], accuracy).alias(f"q{i}"))
+    q = df.agg(*sketches).first()
+    return {i: ((q[f"q{i}"][0], q[f"q{i}"][1]), 6.0 * quantiles[i] / accuracy + 1) for i in keys}
+
+
+def exact_medians(
+    df: DataFrame,
+    cols: Sequence[str],
+    accuracy: int = DEFAULT_ACCURACY,
+    sketch: dict | None = None,
+    max_collect: int = MAX_COLLECT,
+) -> dict:
     """Exact median (middle pair averaged) of each column; None when all NULL.
 
     ``sketch`` is the result of ``sketch_columns`` over ``df`` when it was
-    already computed.
+    already computed.  Brackets expected to hold more than ``max_collect``
+    values are narrowed before their values are counted.
     """
     cols = list(cols)
     first = sketch if sketch is not None else df.agg(*sketch_columns(cols, accuracy)).first().asDict()
     result = {c: None for c in cols}
     todo = {i: (first[f"b{i}"][0], first[f"b{i}"][1]) for i in range(len(cols)) if first[f"n{i}"]}
+    expected = {i: 6.0 * first[f"n{i}"] / accuracy + 1 for i in todo}
     full = {i: (first[f"lo{i}"], first[f"hi{i}"]) for i in todo}
+    for _ in range(8):
+        big = {i: todo[i] for i in todo if expected[i] > max_collect}
+        if not big:
+            break
+        for i, (bracket, size) in _narrow(df, cols, big, accuracy).items():
+            todo[i], expected[i] = bracket, size
     for attempt in range(2):
         if not todo:
             break
@@ -113,9 +167,11 @@ def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_AC
             n = f["below"] + f["above"] + sum(c for _, c in f["values"])
             r1, r2 = _middle_ranks(n)
             value = _pick(f["below"], f["values"], r1, r2)
-            if value is None:
+            if value is not None:
+                result[cols[i]] = value
+            elif first[f"n{i}"] <= max_collect:
                 missed[i] = full[i]
             else:
-                result[cols[i]] = value
+                raise RuntimeError(f"median bracket of {cols[i]} missed the middle rank; raise accuracy")
         todo = missed if attempt == 0 else {}
     return result

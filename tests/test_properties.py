@@ -39,3 +39,12 @@ def test_duration_parse_matches_python_regex(spark, texts):
     got = df.select("t", years_in(F.col("t")).alias("y"), months_in(F.col("t")).alias("m")).collect()
     for r in got:
         assert (r.y, r.m) == (first(r.t, "year"), first(r.t, "month")), r.t
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 50).map(float), st.floats(-1e3, 1e3, allow_nan=False)), min_size=1, max_size=300))
+def test_exact_medians_with_narrowed_brackets_match_numpy(spark, xs):
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = exact_medians(df, ["x"], accuracy=50, max_collect=5)["x"]
+    present = [x for x in xs if x is not None]
+    assert got == (float(np.median(present)) if present else None)
