@@ -32,3 +32,15 @@ def test_unkeyed_rows_are_quarantined(spark, sf0001):
     assert spark.read.parquet(quarantine).count() == 5
     latest = read_profiles(spark, path)
     assert latest.count() == latest.select("id").distinct().count() == src.select("id").distinct().count()
+
+
+def test_institutions_read_from_csv_export(spark, sf0001):
+    from staywise.sources.institution_csv import write_institution_csv
+    from staywise.sources.tables import read_institutions
+
+    stored = read_institutions(spark, os.path.join(sf0001, "institutions.parquet"))
+    path = os.path.join(_fresh(), "university_data.csv")
+    write_institution_csv(stored, path)
+    back = read_institutions(spark, path)
+    assert back.columns == ["university", "avg_cost_after_aid", "graduation_rate", "acceptance_rate"]
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, stored.collect()), key=repr)
