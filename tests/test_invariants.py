@@ -47,3 +47,19 @@ def test_features_survive_repartitioning(spark, tables):
     a = build_job_features(tables.profile_snapshots(), tables.institutions())
     b = build_job_features(tables.profile_snapshots().repartition(7, "timestamp"), tables.institutions().repartition(3))
     assert canon(a.collect(), 9) == canon(b.collect(), 9)
+
+
+def test_approx_medians_are_column_values_near_the_middle_rank(spark, tables):
+    from staywise.operators.features import IMPUTED_COLUMNS, approx_column_medians
+    from staywise.plans.features import build_feature_rows
+
+    rows = build_feature_rows(tables.profile_snapshots(), tables.institutions())
+    approx = approx_column_medians(rows).first()
+    pdf = rows.select(*IMPUTED_COLUMNS).toPandas()
+    for c in IMPUTED_COLUMNS:
+        values = pdf[c].dropna().astype(float)
+        v = approx[f"median_{c}"]
+        k = len(values)
+        assert v in set(values)
+        assert (values < v).sum() <= 0.501 * k
+        assert (values <= v).sum() >= 0.499 * k
