@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm import language_id, learned_partitions, pivot_search, source_mix, token_files, vector_blocks
+from staywise.llm import language_id, learned_partitions, near_duplicates, pivot_search, source_mix, token_files, vector_blocks
 from staywise.workspace import scratch_path
 
 
@@ -65,3 +65,8 @@ def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out")
     languages, bits = language_id.fit(documents.where(~held_out))
     return language_id.with_language(documents.select("doc_id", held_out, "text"), languages, bits).drop("text")
+
+
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose two-word shingles are alike by 80 % or more."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), shingle_words=2)
