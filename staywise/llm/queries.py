@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm import language_id, learned_partitions, near_duplicates, pivot_search, source_mix, token_files, vector_blocks
+from staywise.llm import (
+    byte_bpe,
+    language_id,
+    learned_partitions,
+    near_duplicates,
+    pivot_search,
+    repeated_passages,
+    site_quality,
+    source_mix,
+    token_files,
+    toxicity,
+    vector_blocks,
+)
 from staywise.workspace import scratch_path
 
 
@@ -70,3 +82,40 @@ def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose two-word shingles are alike by 80 % or more."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), shingle_words=2)
+
+
+def run_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode the ids, and give digests of both."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    ids = byte_bpe.encoded(table(spark, folder, "documents").select("doc_id", "text"), tokenizer).drop("text")
+    both = byte_bpe.decoded(ids, tokenizer)
+    return both.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(5) == 0, F.lit(False))
+    model = toxicity.fit(documents, table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic"))
+    scored = toxicity.with_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 20-word windows that start earlier too."""
+    left = repeated_passages.without_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_site_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, with sources as hosts and their languages as paths."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    held_out = F.coalesce(fold(5) == 0, F.lit(False))
+    weights = site_quality.fit(documents, table(spark, folder, "labels").where(~held_out))
+    scored = site_quality.with_quality(documents, weights, host="source", path="lang")
+    good = F.col("quality_score") >= 0.5
+    return scored.select("doc_id", held_out.alias("held_out"), "source", "lang", "host_quality", "path_quality", F.col("quality_score").alias("score"), good.cast("int").alias("predicted"), good.alias("kept"))
