@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.html_stats import PAGE_LABELS, page_values
 from staywise.functions.numbers import parse_amount, parse_percent
+
 VALUE_FIELDS = tuple(PAGE_LABELS)
 
 
@@ -60,19 +61,14 @@ def statistics_columns() -> list:
 def latest_page_values(pages: DataFrame, pending: DataFrame) -> DataFrame:
     """Per pending school with a successful page, the texts of its latest page.
 
-    Pages of pending schools are parsed where they are stored; only the
-    short value texts travel to the per-school aggregate, which keeps the
-    latest page by ``(fetched_at, page_id)`` and combines map-side.
+    The latest page by ``(fetched_at, page_id)`` is chosen without reading any
+    ``html``; only the chosen pages are then read and parsed.
     """
     wanted = pending.select(F.col("title").alias("query"))
-    candidates = successful_pages(pages).join(wanted, "query", "left_semi")
-    parsed = candidates.select("query", "page_id", "fetched_at", page_values(F.col("html")).alias("v"))
-    latest = parsed.groupBy("query").agg(
-        F.max_by(F.struct("page_id", "v"), F.struct("fetched_at", "page_id")).alias("p")
-    )
-    return latest.select(
-        F.col("query").alias("university"), F.col("p.page_id").alias("page_id"), *[F.col(f"p.v.{f}").alias(f) for f in VALUE_FIELDS]
-    )
+    candidates = successful_pages(pages).select("query", "page_id", "fetched_at").join(wanted, "query", "left_semi")
+    latest = candidates.groupBy("query").agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
+    parsed = pages.select("page_id", "html").join(latest, "page_id").select("query", "page_id", page_values(F.col("html")).alias("v"))
+    return parsed.select(F.col("query").alias("university"), "page_id", *[F.col(f"v.{f}").alias(f) for f in VALUE_FIELDS])
 
 
 def institution_stats(names: DataFrame, done: DataFrame, pages: DataFrame) -> DataFrame:

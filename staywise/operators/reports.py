@@ -136,31 +136,21 @@ def histogram_by_label(
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, over pairwise complete rows.
 
-    Each row is expanded into one entry per unordered pair (diagonal
-    included) and the entries are aggregated by pair.  The aggregation
-    combines map-side, so only one partial result per pair and partition is
-    shuffled.  A pair with fewer than two complete rows, or where either
-    column is constant on them, gets NULL.
+    One global aggregate holds an expression for each unordered pair.  A pair with
+    fewer than two complete rows, or where either column is constant on them (its
+    minimum equals its maximum), gets NULL.
     """
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    entries = F.array(
-        *[
-            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-            for a, b in pairs
-        ]
-    )
-    long = df.select(F.explode(entries).alias("e")).select("e.a", "e.b", "e.x", "e.y").where(
-        F.col("x").isNotNull() & F.col("y").isNotNull()
-    )
-    per_pair = long.groupBy("a", "b").agg(
-        F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("corr")
-    )
-    mirrored = per_pair.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "corr")
-    found = per_pair.unionByName(mirrored)
-    names = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "a string, b string")
-    # The pair grid has len(cols)^2 rows; it restores pairs without complete rows as NULL.
-    return F.broadcast(names).join(found, ["a", "b"], "left").select("a", "b", F.col("corr").cast("double").alias("corr"))
+    found = []
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            x, y = F.col(a).cast("double"), F.col(b).cast("double")
+            x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+            varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+            found.append(F.when(varied, F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))).alias(f"{a} {b}"))
+    row = df.agg(*found)
+    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"`{a} {b}`" if cols.index(a) <= cols.index(b) else f"`{b} {a}`").alias("corr")) for a in cols for b in cols]
+    return row.select(F.explode(F.array(*pairs)).alias("pair")).select("pair.a", "pair.b", "pair.corr")
 
 
 def retention_by_value(df: DataFrame, col: str = "num_past_experience", label: str = LABEL) -> DataFrame:

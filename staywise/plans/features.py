@@ -20,7 +20,7 @@ from staywise.operators.features import (
     sanitize_numeric,
     select_features,
 )
-from staywise.sources.tables import TableFolder
+from staywise.sources.tables import TableFolder, read_profiles
 from staywise.workspace import materialize, scratch_path
 
 SPLIT_SEED = 42
@@ -98,8 +98,13 @@ def write_feature_table(features: DataFrame, path: str) -> None:
 # ----------------------------------------------------------------- readers
 
 
-def run_read_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return TableFolder(spark, folder).profiles()
+def run_read_profiles(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Latest snapshot per person; rows without id or time go to ``quarantine_path``.
+
+    That is a new folder in the shared storage unless it is given.
+    """
+    path = quarantine_path or scratch_path(spark, "quarantined_profiles")
+    return read_profiles(spark, TableFolder(spark, folder).path("profiles"), path)
 
 
 def run_read_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,36 +215,37 @@ def run_attach_education(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ feature table
 
 
-def _feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-job features before imputation, for jobs that use no imputed column."""
     tables = TableFolder(spark, folder)
     return build_feature_rows(tables.profile_snapshots(), tables.institutions())
 
 
 def run_select_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _feature_rows(spark, folder)
+    return feature_rows(spark, folder)
 
 
 def run_sanitize_numeric(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["mean_acceptance_rate", "mean_graduation_rate", "mean_avg_cost_after_aid", "avg_past_months", "num_education", "num_past_experience"]
-    return sanitize_numeric(_feature_rows(spark, folder), cols).select("id", "pos", *cols)
+    return sanitize_numeric(feature_rows(spark, folder), cols).select("id", "pos", *cols)
 
 
 def run_column_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return column_medians(_feature_rows(spark, folder))
+    return column_medians(feature_rows(spark, folder))
 
 
 def run_approx_column_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_column_medians(_feature_rows(spark, folder))
+    return approx_column_medians(feature_rows(spark, folder))
 
 
 def run_impute_median(spark: SparkSession, folder: str) -> DataFrame:
-    rows = materialize(_feature_rows(spark, folder), "feature_rows")
+    rows = materialize(feature_rows(spark, folder), "feature_rows")
     return impute_median(rows).select("id", "pos", *IMPUTED_COLUMNS)
 
 
 def run_impute_train_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Medians from the training side only fill gaps on both sides."""
-    rows = _feature_rows(spark, folder).withColumn(
+    rows = feature_rows(spark, folder).withColumn(
         "is_train", is_train(SPLIT_SEED, TRAIN_RATIO, F.col("id"), F.col("pos"))
     )
     rows = materialize(rows, "feature_rows")
@@ -262,7 +268,7 @@ def run_job_features(spark: SparkSession, folder: str, output_path: str | None =
 
 
 def run_drop_blank_text(spark: SparkSession, folder: str) -> DataFrame:
-    return model_rows(job_features_from_folder(spark, folder)).select("id", "pos", "title", "subtitle")
+    return model_rows(feature_rows(spark, folder)).select("id", "pos", "title", "subtitle")
 
 
 # ---------------------------------------------------------------- companies

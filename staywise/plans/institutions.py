@@ -8,6 +8,7 @@ Running it again appends nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staywise.operators import institutions as ins
@@ -29,8 +30,16 @@ def collect_institution_stats(spark: SparkSession, names: DataFrame, pages: Data
 
 
 def start_output(institutions: DataFrame, output_path: str) -> None:
-    """Seed a statistics folder with the rows collected so far."""
-    write_institution_csv(institutions, output_path)
+    """Seed a new statistics folder with the rows collected so far.
+
+    A folder that exists already is left as it is.
+    """
+    try:
+        institutions.sparkSession.read.text(output_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        write_institution_csv(institutions, output_path)
 
 
 def run_pending_institutions(spark: SparkSession, folder: str) -> DataFrame:

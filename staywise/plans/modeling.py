@@ -25,7 +25,7 @@ from staywise.operators import model as mdl
 from staywise.operators import text as txt
 from staywise.operators.logistic import LogisticModel, fit_weighted_logistic, score_logistic
 from staywise.operators.features import FEATURE_COLUMNS, NUMERIC_FEATURES
-from staywise.plans.features import SPLIT_SEED, TRAIN_RATIO, build_job_features, job_features_from_folder, model_rows, write_feature_table
+from staywise.plans.features import SPLIT_SEED, TRAIN_RATIO, build_job_features, feature_rows, job_features_from_folder, model_rows, write_feature_table
 from staywise.sources.tables import TableFolder
 from staywise.workspace import materialize, scratch_path
 
@@ -179,7 +179,7 @@ def _numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def _text_parts(spark: SparkSession, folder: str):
     tables = TableFolder(spark, folder)
-    rows = model_rows(job_features_from_folder(spark, folder))
+    rows = model_rows(feature_rows(spark, folder))
     docs = txt.text_documents(rows, TEXT_COLUMNS)
     return tables, docs
 

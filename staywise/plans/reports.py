@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staywise.operators import metrics as met
 from staywise.operators import model as mdl
 from staywise.operators import reports as rep
-from staywise.plans.features import job_features_from_folder, model_rows
+from staywise.plans.features import feature_rows, job_features_from_folder, model_rows
 from staywise.workspace import materialize
 
 
@@ -25,23 +25,23 @@ def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_value_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.value_counts(_features(spark, folder), "title")
+    return rep.value_counts(feature_rows(spark, folder), "title")
 
 
 def run_top_values(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.top_values(_features(spark, folder), "title", 10)
+    return rep.top_values(feature_rows(spark, folder), "title", 10)
 
 
 def run_keep_top_values(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.keep_top_values(_features(spark, folder), "title", 10).select("id", "pos", "title", "retained")
+    return rep.keep_top_values(feature_rows(spark, folder), "title", 10).select("id", "pos", "title", "retained")
 
 
 def run_retention_by_top_value(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.retention_by_top_value(_features(spark, folder), "title", "retained", 10)
+    return rep.retention_by_top_value(feature_rows(spark, folder), "title", "retained", 10)
 
 
 def run_top_title_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.top_value_retention(_features(spark, folder), "title", "retained", 10)
+    return rep.top_value_retention(feature_rows(spark, folder), "title", "retained", 10)
 
 
 def run_histogram_by_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,23 +62,23 @@ def run_retention_by_prior_jobs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.label_distribution(_model_rows(spark, folder))
+    return rep.label_distribution(model_rows(feature_rows(spark, folder)))
 
 
 def run_class_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return mdl.class_weights(_model_rows(spark, folder))
+    return mdl.class_weights(model_rows(feature_rows(spark, folder)))
 
 
 def run_with_class_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return mdl.with_class_weights(_model_rows(spark, folder)).select("id", "pos", "retained", "class_weight")
+    return mdl.with_class_weights(model_rows(feature_rows(spark, folder))).select("id", "pos", "retained", "class_weight")
 
 
 def run_split_train_test(spark: SparkSession, folder: str) -> DataFrame:
-    return mdl.with_split(_model_rows(spark, folder), keys=("id", "pos")).select("id", "pos", "split")
+    return mdl.with_split(model_rows(feature_rows(spark, folder)), keys=("id", "pos")).select("id", "pos", "split")
 
 
 def run_split_by_person(spark: SparkSession, folder: str) -> DataFrame:
-    return mdl.with_split(_model_rows(spark, folder), keys=("id",)).select("id", "pos", "split")
+    return mdl.with_split(model_rows(feature_rows(spark, folder)), keys=("id",)).select("id", "pos", "split")
 
 
 def _baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:

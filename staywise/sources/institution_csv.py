@@ -24,6 +24,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: A name may span lines, so a file is read by one task; this bounds its size.
+ROWS_PER_FILE = 200_000
+
 
 def _as_export(df: DataFrame) -> DataFrame:
     return df.select(
@@ -36,7 +39,7 @@ def _as_export(df: DataFrame) -> DataFrame:
 
 def write_institution_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write school statistics rows (``INSTITUTION_SCHEMA`` columns) as CSV."""
-    _as_export(df).write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    _as_export(df).write.mode(mode).options(**_CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def append_institution_stats(df: DataFrame, path: str) -> None:
@@ -44,16 +47,26 @@ def append_institution_stats(df: DataFrame, path: str) -> None:
     write_institution_csv(df, path, mode="append")
 
 
-def read_institution_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a statistics CSV folder or file; columns are taken by position.
+def read_institution_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read statistics CSV folders or files; columns are matched by header.
 
-    ``multi_line`` allows quoted fields that span lines, at the cost of
-    reading each file in a single task.
+    Every file has a header line of its own and may order its columns as it likes.
+    A file without one of the headers is an error.  A folder without files has no
+    rows.
     """
-    return (
-        spark.read.schema(INSTITUTION_SCHEMA)
-        .options(**_CSV_OPTIONS)
-        .option("multiLine", str(multi_line).lower())
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    width = len(INSTITUTION_CSV_HEADERS)
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    options = _CSV_OPTIONS | {"header": "false", "multiLine": "true"}
+    lines = spark.read.schema(schema).options(**options).csv(path).select(
+        F.col("_metadata.file_path").alias("file"), F.array(*[f"c{i}" for i in range(width)]).alias("fields")
+    )
+    is_header = F.coalesce(F.array_sort("fields") == F.array(*[F.lit(h) for h in sorted(INSTITUTION_CSV_HEADERS)]), F.lit(False))
+    headers = lines.where(is_header).groupBy("file").agg(F.first("fields").alias("header"))  # a row for each file
+    rows = lines.where(~is_header).join(headers, "file", "left")
+    known = F.coalesce(F.col("header"), F.raise_error(F.concat(F.lit("school statistics without the expected header: "), F.col("file"))).cast("array<string>"))
+    return rows.select(
+        *[
+            F.element_at("fields", F.array_position(known, header).cast("int")).cast(field.dataType).alias(field.name)
+            for field, header in zip(INSTITUTION_SCHEMA.fields, INSTITUTION_CSV_HEADERS)
+        ]
     )

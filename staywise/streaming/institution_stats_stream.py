@@ -8,15 +8,18 @@ lives in the query's checkpoint, so a restarted query continues from the
 last committed batch without losing or doubling rows, whatever the order
 and batch split of the arriving files.
 
-Each micro-batch upserts its changed schools into the output table.  The
-table is kept as versioned snapshots (``<output>/v=<batch id>``) plus a
-pointer to the current version (``<output>/_current``): a replayed batch
-rewrites the same version, so the sink is idempotent, and readers always
-see a complete snapshot.
+Each micro-batch upserts its changed schools into the output table.  Every
+version is a new folder, and becomes current by a row appended to
+``<output>/commits``.  Nothing is overwritten, so a stop at any point leaves
+the last complete version.  The row names the checkpoint and batch it came
+from: a replayed batch is skipped, while a query with a new checkpoint goes
+on from the stored table.  The later page of a school wins.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,49 +32,44 @@ from staywise.sources.schemas import INSTITUTION_PAGE_SCHEMA
 OUTPUT_COLUMNS = ("university", "avg_cost_after_aid", "graduation_rate", "acceptance_rate", "page_id", "fetched_at")
 
 
-def _pointer(output_path: str) -> str:
-    return f"{output_path}/_current"
+COMMIT_SCHEMA = "version long, folder string, checkpoint string, batch long"
 
 
-def current_version(spark: SparkSession, output_path: str) -> int | None:
+def _commits(spark: SparkSession, output_path: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(_pointer(output_path)).first()
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{output_path}/commits")
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None  # no batch has been applied yet
         raise
-    return None if row is None else int(row["version"])
+
+
+def _latest(commits: DataFrame | None):
+    return None if commits is None else commits.orderBy(F.desc("version")).first()
 
 
 def read_current(spark: SparkSession, output_path: str) -> DataFrame | None:
-    """The current snapshot of the upserted table, or None before the first batch."""
-    version = current_version(spark, output_path)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{output_path}/v={version}")
+    """The current version of the upserted table, or None before the first batch."""
+    latest = _latest(_commits(spark, output_path))
+    return None if latest is None else spark.read.parquet(f"{output_path}/{latest['folder']}")
 
 
-def _upsert(output_path: str):
+def _upsert(output_path: str, checkpoint_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = current_version(spark, output_path)
-        if version is not None and version >= batch_id:
+        commits = _commits(spark, output_path)
+        if commits is not None and commits.where((F.col("checkpoint") == checkpoint_path) & (F.col("batch") >= batch_id)).limit(1).count():
             return  # this batch was already applied before a restart
-        # The batch is read twice below (keys and rows); keep it so the
-        # micro-batch's stateful plan runs once.
-        changed = batch.select(*OUTPUT_COLUMNS).persist()
-        try:
-            if changed.limit(1).count() == 0:
-                return
-            current = read_current(spark, output_path)
-            merged = changed
-            if current is not None:
-                kept = current.join(changed.select("university"), "university", "left_anti")
-                merged = kept.unionByName(changed)
-            merged.write.mode("overwrite").parquet(f"{output_path}/v={batch_id}")
-        finally:
-            changed.unpersist()
-        spark.createDataFrame([(batch_id,)], "version long").coalesce(1).write.mode("overwrite").parquet(_pointer(output_path))
+        latest = _latest(commits)
+        changed = batch.select(*OUTPUT_COLUMNS)
+        if latest is not None:
+            changed = changed.unionByName(spark.read.parquet(f"{output_path}/{latest['folder']}"))
+        newest = changed.groupBy("university").agg(F.max_by(F.struct(*OUTPUT_COLUMNS[1:]), F.struct("fetched_at", "page_id")).alias("row"))
+        version = 0 if latest is None else latest["version"] + 1
+        folder = f"version-{version}-{uuid.uuid4().hex}"
+        newest.select("university", "row.*").write.parquet(f"{output_path}/{folder}")
+        commit = spark.createDataFrame([(version, folder, checkpoint_path, batch_id)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{output_path}/commits")
 
     return apply
 
@@ -100,25 +98,21 @@ def start_institution_stats_stream(
     done: DataFrame,
     output_path: str,
     checkpoint_path: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the upserting stream over the Parquet files in ``pages_dir``.
+    """Start the upserting stream over the Parquet file or folder ``pages_dir``.
 
-    ``file_glob`` limits the files read (for example one table's file in a
-    shared folder).  With ``available_now`` the query processes what is
+    With ``available_now`` the query processes what is
     there and stops; otherwise it keeps running.
     """
     reader = spark.readStream.schema(INSTITUTION_PAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     pages = reader.parquet(pages_dir)
     pending = pending_institutions(names, done)
     stream = latest_values_stream(pages, pending)
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(_upsert(output_path))
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(_upsert(output_path, checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -132,12 +126,11 @@ def run_institution_stats_stream(spark: SparkSession, folder: str, work_dir: str
     work = work_dir or scratch_path(spark, "institution_stats_stream")
     query = start_institution_stats_stream(
         spark,
-        t.folder,
+        t.path("institution_pages"),
         t.institution_names(),
         t.institutions(),
         f"{work}/table",
         f"{work}/checkpoint",
-        file_glob="institution_pages.parquet",
     )
     query.awaitTermination()
     current = read_current(spark, f"{work}/table")

@@ -237,3 +237,25 @@ def test_lookup_skip_drops_unknown_words(spark):
     rows = spark.createDataFrame([("t", 0, "data"), ("t", 1, "wizard")], "text string, token_index int, lemma string")
     assert txt.lookup_vectors(rows, vectors, dim=2).count() == 2
     assert [r.lemma for r in txt.lookup_vectors(rows, vectors, dim=2, oov="skip").collect()] == ["data"]
+
+
+def test_constant_columns_have_no_correlation(spark):
+    from staywise.operators.reports import correlation_matrix
+
+    rows = [(0.031, 0.053, float(i % 3)) for i in range(100)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(7)
+    got = {(r.a, r.b): r["corr"] for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert {k for k, v in got.items() if v is not None} == {("c", "c")}
+    assert abs(got["c", "c"] - 1) < 1e-9
+
+
+def test_profiles_without_id_are_quarantined(spark, sf0001, tmp_path):
+    from staywise.plans.features import run_read_profiles
+    from staywise.sources.tables import TableFolder
+
+    real = spark.read.parquet(TableFolder(spark, sf0001).path("profiles"))
+    odd = real.limit(2).selectExpr("cast(null as string) as id", "* except (id)")  # made up for the test
+    real.unionByName(odd).write.parquet(str(tmp_path / "profiles.parquet"))
+    kept = run_read_profiles(spark, str(tmp_path), str(tmp_path / "rejected"))
+    assert kept.count() == real.select("id").distinct().count()
+    assert spark.read.parquet(str(tmp_path / "rejected")).count() == 2

@@ -141,3 +141,43 @@ def test_stream_restart_gives_latest_page_per_school(spark, sf001):
     want = {u: (pid, batch[u].avg_cost_after_aid, batch[u].graduation_rate, batch[u].acceptance_rate) for u, pid in latest.items()}
     assert got == want
     assert 0 < first <= len(want)
+
+
+def test_stream_reads_a_folder_and_goes_on_with_a_new_checkpoint(spark, sf001):
+    """A table in part files gives all schools, also for a second query on the same output."""
+    t = TableFolder(spark, sf001)
+    work = _fresh("staywise-stream-")
+    source, table = os.path.join(work, "institution_pages.parquet"), os.path.join(work, "table")
+    pages = t.institution_pages()
+    pages.where("page_id % 2 = 0").repartition(3).write.parquet(source)
+
+    def run(checkpoint):
+        stream.start_institution_stats_stream(spark, source, t.institution_names(), t.institutions(), table, os.path.join(work, checkpoint)).awaitTermination()
+
+    run("one")
+    pages.where("page_id % 2 = 1").write.mode("append").parquet(source)
+    run("two")
+    pending = ins.pending_institutions(t.institution_names(), t.institutions())
+    want = {r.university: r.page_id for r in ins.latest_page_values(pages, pending).collect()}
+    assert {r.university: r.page_id for r in stream.read_current(spark, table).collect()} == want
+
+
+def test_csv_columns_are_matched_by_header(spark):
+    """Files made up for the test: one in reverse order, with a line break in a name."""
+    folder = _fresh("staywise-csv-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as file:
+        file.write('Acceptance Rate,Graduation Rate,Avg Cost After Aid,University\n0.25,0.5,18000,"North\nCollege"\n')
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as file:
+        file.write("University,Avg Cost After Aid,Graduation Rate,Acceptance Rate\nSouth,,0.75,\n")
+    rows = sorted(map(tuple, read_institution_csv(spark, folder).collect()))
+    assert rows == [("North\nCollege", 18000.0, 0.5, 0.25), ("South", None, 0.75, None)]
+
+
+def test_second_run_skips_a_name_with_a_line_break(spark, sf001):
+    out = os.path.join(_fresh("staywise-stats-"), "stats")
+    names = spark.createDataFrame([("Two\nLines",)], "title string")  # made up for the test
+    pages = TableFolder(spark, sf001).institution_pages()
+    jobs.start_output(TableFolder(spark, sf001).institutions(), out)
+    jobs.start_output(TableFolder(spark, sf001).institutions(), out)  # an existing folder stays as it is
+    assert jobs.collect_institution_stats(spark, names, pages, out).count() == 1
+    assert jobs.collect_institution_stats(spark, names, pages, out).count() == 0
