@@ -38,19 +38,21 @@ def without_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
     place, so they don't repeat each other at the same word.  Rows without an id are
     never repetitions, nor are others repetitions of them.
     """
-    kept = documents.drop("n_words", "n_removed", "kept_text", "text_key")
+    kept = documents.drop("n_words", "n_removed", "kept_text")
     names = list(kept.columns)
-    keyed = kept.withColumn("text_key", F.xxhash64("text"))
-    source = keyed.where("doc_id is not null").select("doc_id", "text_key", "text")
-    found = source.mapInArrow(anchored(length), "anchor long, doc_id long, text_key long, start int, windows int")
+    others = [n for n in names if n not in ("doc_id", "text")]
+    keyed = kept.select("doc_id", F.xxhash64("text").alias("text_key"), "text", (F.struct(*others) if others else F.lit(0)).alias("others"))
+    source = keyed.where("doc_id is not null")
+    found = source.drop("others").mapInArrow(anchored(length), "anchor long, doc_id long, text_key long, start int, windows int")
     shared = found.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("times > 1")
     wanted = shared.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("anchors"))
-    stretches = source.join(wanted, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "anchors")
+    stretches = source.join(wanted, ["doc_id", "text_key"])  # with all columns, so that both joins read one shuffle
     schema = "anchor long, doc_id long, text_key long, start int, windows int, words binary"
     sharded = stretches.mapInArrow(cut_out(length), schema).repartition("anchor").sortWithinPartitions("anchor")
     repeated = sharded.mapInArrow(search(length), "doc_id long, text_key long, start int, windows int")
     runs = repeated.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("repeated_runs"))
-    rows = keyed.join(runs, ["doc_id", "text_key"], "left").select(*names, "repeated_runs")
+    rows = source.join(runs, ["doc_id", "text_key"], "left")
+    rows = rows.unionByName(keyed.where("doc_id is null"), allowMissingColumns=True)
 
     def remove(batches):
         for batch in batches:
@@ -65,7 +67,8 @@ def without_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
                 total.append(len(words))
                 gone.append(len(words) - int(stay.sum()))
                 left.append(b" ".join(compress(words, stay.tolist())).decode())
-            yield pa.record_batch([*(batch[n] for n in names), pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(left, pa.string())], [*names, "n_words", "n_removed", "kept_text"])
+            own = {"doc_id": batch["doc_id"], "text": batch["text"]} | {n: batch["others"].field(i) for i, n in enumerate(others)}
+            yield pa.record_batch([*(own[n] for n in names), pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(left, pa.string())], [*names, "n_words", "n_removed", "kept_text"])
 
     fields = [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())]
     return rows.mapInArrow(remove, StructType([*kept.schema.fields, *fields]))
