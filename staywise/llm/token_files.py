@@ -11,7 +11,9 @@ documents, or the counts alone, without reading the rest.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +31,15 @@ REMEMBERED_PIECES, SLICE = 250_000, 500
 def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text, append ``end_id`` and write the files to ``path``.
 
-    ``tokenizer_json`` is the content of a ``tokenizers`` file whose pre-tokenizer
-    drops white space, so that texts may be encoded piece by piece.  A null or
+    ``tokenizer_json`` is the content of a ``tokenizers`` file that ignores case and
+    white space and separates letters from punctuation, so that texts may be encoded piece by piece.  A null or
     empty text gives the end id alone.  Rows without an id come first; rows that
     share an id are all written, in no fixed order.  An empty table gives a
     folder without rows.
     """
 
     def encode(batches):
-        encoder = PieceEncoder(tokenizer_json)
+        encoder = piece_encoder(tokenizer_json)
         part, start = TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<i4").tobytes()
         for batch in batches:
@@ -94,10 +96,21 @@ def with_checksums(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(sums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+#: A full stop or comma between a letter and white space is a piece of its own.
+ENDING = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+
+
+@lru_cache(maxsize=2)
+def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs, with what it remembers."""
+    return PieceEncoder(tokenizer_json)
+
+
 class PieceEncoder:
     """Encodes texts between ASCII white space, each new piece once.
 
-    Two generations of remembered pieces keep the frequent ones within a bound.
+    The tokenizer ignores case, so pieces are compared in lower case, except in texts
+    that may name a special token.  Two generations of remembered pieces keep the frequent ones within a bound.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -110,7 +123,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        pieces = [(text or "").encode().split() for text in texts]
+        pieces = [data.split() if b"<|" in data else ENDING.sub(rb" \1", data.lower()).split() for data in ((text or "").encode() for text in texts)]
         missing = set().union(*pieces).difference(self.known)
         if len(self.known) + len(missing) > REMEMBERED_PIECES:
             self.older, self.known = self.known, {}
