@@ -128,7 +128,10 @@ def rare_pairs(source: DataFrame, unsettled: DataFrame, words: int, percent: int
     ``percent / (100 + percent) * (m + n)`` values, so in any common order of values
     the first shared one comes early in both.  The order here is by frequency,
     counted in ``SLOTS`` slots.  Sizes fall into classes, and each set gives its
-    early values once for every class of partner that it could match.
+    early values once for every class of partner that it could match.  Each value
+    carries its reach: the size of the largest partner for which it is early enough.
+    That keeps a document just below the limit apart from a large group of copies,
+    as the values it shares with them are common and come late.
     """
     texts = materialize(source.join(unsettled.withColumnRenamed("class_id", "doc_id"), "doc_id"), "unsettled-texts")
 
@@ -148,7 +151,7 @@ def rare_pairs(source: DataFrame, unsettled: DataFrame, words: int, percent: int
     def early(batches):
         for batch in batches:
             for start, stop in slices(batch, "text"):
-                keys, owners = [], []
+                keys, owners, sizes, reaches = [], [], [], []
                 for i, values in enumerate(shingle_sets(texts_of(batch, "text", start, stop), words)):
                     values = values[np.lexsort((values, frequency[(values % np.uint64(SLOTS)).astype(np.int64)]))]
                     size, own = len(values), size_class(len(values))
@@ -158,18 +161,23 @@ def rare_pairs(source: DataFrame, unsettled: DataFrame, words: int, percent: int
                         low, high = min(own, other), max(own, other)
                         keys.append(mixed(prefix + np.uint64(low * 4096 + high)))
                         owners.append(np.full(len(prefix), start + i))
+                        sizes.append(np.full(len(prefix), size))
+                        reaches.append((100 + percent) * (size - np.arange(len(prefix))) // percent - size)
                 if keys:
                     rows = pa.array(np.concatenate(owners))
-                    yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), batch["doc_id"].take(rows), batch["component"].take(rows)], ["key", "class_id", "component"])
+                    yield pa.record_batch(
+                        [pa.array(np.concatenate(keys).view(np.int64)), batch["doc_id"].take(rows), batch["component"].take(rows), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(reaches))],
+                        ["key", "class_id", "component", "size", "reach"],
+                    )
 
-    lists = materialize(texts.mapInArrow(early, "key long, class_id long, component long"), "rare-lists")
+    lists = materialize(texts.mapInArrow(early, "key long, class_id long, component long, size long, reach long"), "rare-lists")
     mixed_lists = lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = lists.join(mixed_lists, "key")
     sizes = rest.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
-    rest = materialize(rest.select("key", "class_id", "component").join(largest, "key"), "rare-shared")
+    rest = materialize(rest.select("key", "class_id", "component", "size", "reach").join(largest, "key"), "rare-shared")
     strays = rest.where("component <> largest")
-    pairs = strays.alias("x").join(rest.alias("y"), "key").where("x.component <> y.component")
+    pairs = strays.alias("x").join(rest.alias("y"), "key").where("x.component <> y.component and x.size <= y.reach and y.size <= x.reach")
     return pairs.select(F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")).distinct()
 
 
