@@ -107,6 +107,7 @@ def linked(source: DataFrame, classes: DataFrame, members: DataFrame, words: int
     """Links ``a, b`` that join all classes which similar pairs join."""
     lists = members.groupBy("key").agg(F.count("*").alias("members"), F.min("class_id").alias("least")).where("members > 1")
     members = materialize(members.join(lists, "key"), "shared-lists")
+    source = materialize(source.join(members.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "shared-texts")
     short = members.where(F.col("members") <= SHORT_LIST).select("key", "class_id")
     pairs = short.alias("x").join(short.alias("y"), "key").where("x.class_id < y.class_id").select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))
     stars = members.where((F.col("members") > SHORT_LIST) & (F.col("class_id") > F.col("least"))).select(F.col("least").alias("a"), F.col("class_id").alias("b"))
