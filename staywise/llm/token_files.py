@@ -25,7 +25,7 @@ ROW_GROUP_BYTES, PAGE_BYTES, PAGE_ROWS = 16 << 20, 64 << 10, 500
 SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 
 #: Pieces of text whose ids a Python worker remembers, and documents it handles at a time.
-REMEMBERED_PIECES, SLICE = 250_000, 500
+REMEMBERED_PIECES, SLICE = 500_000, 500
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:
@@ -96,8 +96,8 @@ def with_checksums(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(sums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-#: A full stop or comma between a letter and white space is a piece of its own.
-ENDING = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+#: Punctuation between a letter and white space is a piece of its own.  Apostrophes may start a contraction.
+ENDING = re.compile(rb"(?<=[a-z])([!-&(-/:-@\[-`{-~]+)(?=\s)")
 
 
 @lru_cache(maxsize=2)
