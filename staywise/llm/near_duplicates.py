@@ -1,7 +1,7 @@
 """Near-duplicate documents by bottom-k sketches.
 
 A document is the set of its distinct word shingles, hashed by one function.  The
-``SKETCH`` smallest hashes are its sketch.
+``SKETCH`` smallest hashes, cut to 31 bits, are its sketch.
 
 1. Documents with equal sets form one class; only its smallest id goes on.
 2. Inverted lists bring together classes that share three neighbouring values of
@@ -30,7 +30,7 @@ from staywise.llm.word_hashes import hashed, mixed, rolling, slices, texts_of
 from staywise.workspace import materialize
 
 #: Sketch size, members up to which a list gives all pairs, and similarity of a union sketch that rules a pair out.
-SKETCH, SHORT_LIST, RULED_OUT = 64, 24, 0.5
+SKETCH, SHORT_LIST, RULED_OUT = 48, 24, 0.5
 
 #: Counters for the frequency of shingles.
 SLOTS = 1 << 18
@@ -47,11 +47,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     one document each.
     """
     source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id is not null")
-    sets = materialize(source.mapInArrow(sketcher(shingle_words), "doc_id long, n_shingles long, set_key long, sketch array<long>"), "sketches")
+    sets = materialize(source.mapInArrow(sketcher(shingle_words), "doc_id long, n_shingles long, set_key long, sketch array<int>"), "sketches")
     classes = materialize(
         sets.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("class_id")), "classes"
     )
-    members = materialize(classes.select("class_id", F.explode(triples("sketch")).alias("key")), "lists")
+    members = classes.select("class_id", F.explode(triples("sketch")).alias("key"))
     links = linked(source, classes, members, shingle_words, percent)
     found = components(links).select(F.col("id").alias("class_id"), "component")
     known = classes.select("set_key", "n_shingles", "class_id").join(found, "class_id", "left")
@@ -83,7 +83,7 @@ def sketcher(words: int):
                 sets = shingle_sets(texts_of(batch, "text", start, stop), words)
                 keys = [int(mixed(np.bitwise_xor.reduce(mixed(s + np.uint64(1)), keepdims=True))[0].view(np.int64)) if len(s) else 0 for s in sets]
                 yield pa.record_batch(
-                    [batch["doc_id"].slice(start, stop - start), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    [batch["doc_id"].slice(start, stop - start), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array([(s[:SKETCH] >> np.uint64(33)).astype(np.int32) for s in sets], pa.list_(pa.int32()))],
                     ["doc_id", "n_shingles", "set_key", "sketch"],
                 )
 
@@ -107,7 +107,6 @@ def linked(source: DataFrame, classes: DataFrame, members: DataFrame, words: int
     """Links ``a, b`` that join all classes which similar pairs join."""
     lists = members.groupBy("key").agg(F.count("*").alias("members"), F.min("class_id").alias("least")).where("members > 1")
     members = materialize(members.join(lists, "key"), "shared-lists")
-    source = materialize(source.join(members.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "shared-texts")
     short = members.where(F.col("members") <= SHORT_LIST).select("key", "class_id")
     pairs = short.alias("x").join(short.alias("y"), "key").where("x.class_id < y.class_id").select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))
     stars = members.where((F.col("members") > SHORT_LIST) & (F.col("class_id") > F.col("least"))).select(F.col("least").alias("a"), F.col("class_id").alias("b"))
@@ -119,10 +118,11 @@ def linked(source: DataFrame, classes: DataFrame, members: DataFrame, words: int
     long = materialize(long.join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id")), "long-lists")
     parts = long.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = long.join(parts, "key", "left_semi").select("class_id", "component").distinct()
-    return links.unionByName(confirmed(rare_pairs(source, unsettled, words, percent), source, classes, words, percent))
+    texts = materialize(source.join(unsettled.withColumnRenamed("class_id", "doc_id"), "doc_id"), "unsettled-texts")
+    return links.unionByName(confirmed(rare_pairs(texts, words, percent), texts.select("doc_id", "text"), classes, words, percent))
 
 
-def rare_pairs(source: DataFrame, unsettled: DataFrame, words: int, percent: int) -> DataFrame:
+def rare_pairs(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs from different components that share one of their rarest shingles.
 
     Sets of sizes m and n that are similar enough share at least
@@ -134,7 +134,6 @@ def rare_pairs(source: DataFrame, unsettled: DataFrame, words: int, percent: int
     That keeps a document just below the limit apart from a large group of copies,
     as the values it shares with them are common and come late.
     """
-    texts = materialize(source.join(unsettled.withColumnRenamed("class_id", "doc_id"), "doc_id"), "unsettled-texts")
 
     def count(batches):
         total = np.zeros(SLOTS, dtype=np.int64)
