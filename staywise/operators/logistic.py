@@ -9,12 +9,14 @@ the weighted log-loss, so the fit uses Newton's method instead:
   Arrow batches, the weighted log-loss, gradient and Hessian at the
   current coefficients (in standardised coordinates);
 * the per-partition partials (one vector of about d^2 numbers each) are
-  summed by a global aggregate that combines map-side, so the driver only
-  receives one small vector per pass and solves a d x d system
+  summed in two levels, so no task receives a vector from every partition;
+  the driver gets one small vector per pass and solves a d x d system
   (pseudo-inverse, so collinear directions are left at zero);
-* a step that does not lower the loss is halved;
+* a step that does not lower the loss is halved, and dropped if that does
+  not help;
 * the fit stops when half the Newton decrement (the predicted remaining
-  loss reduction) falls below ``tol``.
+  loss reduction) falls below ``tol``, and fails if ``max_iter`` steps
+  don't get there.
 
 The loss is convex, so this reaches the minimum in a few tens of passes.
 Where a few rows are almost separable the infimum is approached only
@@ -83,6 +85,9 @@ def _column_moments(df: DataFrame, features: str, weight: str):
 # wider models use per-partition NumPy (the number of sums grows as k^2).
 MAX_SQL_COEFFICIENTS = 24
 
+# Groups in which the partitions' sums are added up before they meet.
+SUM_GROUPS = 200
+
 
 def _softplus(z: Column) -> Column:
     return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
@@ -133,7 +138,8 @@ def _partials(df: DataFrame, beta: np.ndarray, mean: np.ndarray, std: np.ndarray
             acc[2 + k :] += ((Z * (w * p * (1.0 - p))[:, None]).T @ Z).ravel()
         yield pd.DataFrame({"part": [acc.tolist()]})
 
-    parts = df.mapInPandas(per_partition, "part array<double>")
+    parts = df.mapInPandas(per_partition, "part array<double>").groupBy((F.spark_partition_id() % SUM_GROUPS).alias("group"))
+    parts = parts.agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("part"))
     total = parts.agg(Summarizer.sum(array_to_vector("part")).alias("t")).select(vector_to_array("t").alias("t")).first()
     return np.array(total["t"]) if total["t"] is not None else np.zeros(2 + k + k * k)
 
@@ -193,7 +199,11 @@ def _fit(rows: DataFrame, max_iter: int, tol: float, names) -> LogisticModel:
             if cand_loss <= loss + 1e-15 or t < 1e-6:
                 break
             t /= 2.0
+        if cand_loss > loss + 1e-15:  # rounding leaves nothing to gain
+            break
         beta, parts, loss = candidate, cand_parts, cand_loss
+    else:
+        raise RuntimeError(f"the fit has not converged after {max_iter} steps; raise max_iter or tol")
     coefs = beta[:width] / std
     intercept = beta[width] - float(np.sum(beta[:width] * mean / std))
     return LogisticModel(coefs, intercept, float(loss), iterations, list(names or []))

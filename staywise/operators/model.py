@@ -122,6 +122,12 @@ def coefficients(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def positioned_coefficients(spark: SparkSession, model) -> DataFrame:
+    """``position, feature, coefficient`` by the model's own names; the intercept has position 0."""
+    named = zip(["intercept", *model.names], [model.intercept, *model.coefficients], strict=True)
+    return spark.createDataFrame([(i, name, float(value)) for i, (name, value) in enumerate(named)], "position int, feature string, coefficient double")
+
+
 def rank_coefficients(coefs: DataFrame) -> DataFrame:
     """Features (not the intercept) by absolute coefficient, with sign and rank."""
     rows = coefs.where(F.col("feature") != "intercept").select(

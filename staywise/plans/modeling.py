@@ -13,7 +13,7 @@ re-read that copy, not re-run the snapshot shuffle and the text joins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,15 @@ from staywise.workspace import materialize, scratch_path
 
 TEXT_COLUMNS = ("title", "subtitle")
 
+#: Text and numeric columns of the models that ``compare_feature_sets`` fits.
+FEATURE_SETS = {
+    "numeric": ((), NUMERIC_FEATURES),
+    "title": (("title",), ()),
+    "subtitle": (("subtitle",), ()),
+    "text": (TEXT_COLUMNS, ()),
+    "all": (TEXT_COLUMNS, NUMERIC_FEATURES),
+}
+
 METRIC_SCHEMA = StructType(
     [
         StructField("n_train", LongType()),
@@ -50,7 +59,7 @@ METRIC_SCHEMA = StructType(
 
 def feature_names(text_cols: Sequence[str] = TEXT_COLUMNS, numeric_cols: Sequence[str] = NUMERIC_FEATURES, dim: int = txt.VECTOR_DIM) -> list[str]:
     """Names of the assembled vector's entries, in order."""
-    names = [f"{c}_vec_{i}" for c in text_cols for i in range(dim)]
+    names = [f"{c}_{i}" for c in text_cols for i in range(1, dim + 1)]
     return names + list(numeric_cols)
 
 
@@ -133,13 +142,38 @@ def evaluate(spark: SparkSession, model: LogisticModel, prepared: DataFrame) ->
     return spark.createDataFrame([row], METRIC_SCHEMA)
 
 
-def build_train_and_evaluate(spark: SparkSession, rows: DataFrame, features_col: str = "features"):
-    """``(model, metrics, prepared)`` for rows that carry a feature array."""
+def build_train_and_evaluate(spark: SparkSession, rows: DataFrame, features_col: str = "features", names: Sequence[str] | None = None):
+    """``(model, metrics, prepared)`` for rows that carry a feature array.
+
+    ``names`` are those of its entries, as ``feature_names`` gives them for the
+    columns that the array was built from; by default those of all columns.
+    """
     prepared = prepare_model_input(rows, features_col)
-    model = fit_on_train(prepared, feature_names())
+    model = fit_on_train(prepared, names or feature_names())
     return model, evaluate(spark, model, prepared), prepared
 
 
+def compare_feature_sets(spark: SparkSession, rows: DataFrame, sets: Mapping[str, tuple] = FEATURE_SETS, output_dir: str | None = None) -> DataFrame:
+    """Training loss and held-out metrics of a model for each choice of columns.
+
+    ``rows`` carry the feature array of all columns; ``sets`` gives the text and the
+    numeric columns of each model.  All models share one split and the class weights,
+    and each is saved in ``output_dir`` with the names of its features.
+    """
+    prepared = prepare_model_input(rows)
+    out = output_dir or scratch_path(spark, "feature_sets")
+    place = {name: i for i, name in enumerate(feature_names())}
+    found = []
+    for label, (text_cols, numeric_cols) in sets.items():
+        names = feature_names(text_cols, numeric_cols)
+        chosen = prepared.withColumn("features", F.array(*[F.col("features")[place[n]] for n in names]))
+        model = fit_on_train(chosen, names)
+        save_model(spark, model, f"{out}/{label}")
+        m = evaluate(spark, model, chosen).first()
+        found.append((label, len(names), m["n_train"], m["n_test"], model.loss, m["auc"], m["f1"], m["accuracy"]))
+    return spark.createDataFrame(found, "feature_set string, width int, n_train long, n_test long, weighted_log_loss double, auc double, f1 double, accuracy double")
+
+
 def retention_pipeline(
     spark: SparkSession,
     snapshots: DataFrame,
@@ -285,6 +319,17 @@ def run_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.coefficients(spark, model, list(NUMERIC_FEATURES))
 
 
+def run_text_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Every coefficient of the full text model, the intercept first."""
+    model = fit_on_train(prepare_model_input(_embedded(spark, folder)), feature_names())
+    return mdl.positioned_coefficients(spark, model)
+
+
+def run_compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """What titles, employers and numeric features each add to the model."""
+    return compare_feature_sets(spark, _embedded(spark, folder))
+
+
 def run_rank_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.rank_coefficients(run_coefficients(spark, folder))
 

@@ -176,3 +176,25 @@ def test_empty_training_set_fails_clearly(spark):
     empty = spark.createDataFrame([], "features array<double>, retained int, class_weight double")
     with pytest.raises(ValueError, match="no training rows"):
         fit_weighted_logistic(empty, "features", "retained", "class_weight")
+
+
+def test_text_model_coefficients_are_named_in_vector_order(spark, sf0001):
+    rows = jobs.run_text_model_coefficients(spark, sf0001).orderBy("position").collect()
+    names = [r["feature"] for r in rows]
+    assert len(rows) == 208 and [r["position"] for r in rows] == list(range(208))
+    assert names[:2] == ["intercept", "title_1"] and names[101] == "subtitle_1" and names[201] == "mean_acceptance_rate" and names[207] == "avg_past_months"
+
+
+def test_more_features_never_raise_the_training_loss(spark, sf001):
+    rows = {r["feature_set"]: r for r in jobs.run_compare_feature_sets(spark, sf001).collect()}
+    assert {k: r["width"] for k, r in rows.items()} == {"numeric": 7, "title": 100, "subtitle": 100, "text": 200, "all": 207}
+    loss = {k: r["weighted_log_loss"] for k, r in rows.items()}
+    assert loss["all"] <= min(loss["text"], loss["numeric"]) + 1e-6 and loss["text"] <= min(loss["title"], loss["subtitle"]) + 1e-6
+
+
+def test_unfinished_fit_is_an_error(spark):
+    from staywise.operators.logistic import fit_weighted_logistic
+
+    rows = spark.createDataFrame([([float(i)], i % 3 % 2, 1.0) for i in range(20)], "x array<double>, y int, w double")
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_weighted_logistic(rows.withColumn("y", (F.col("x")[0] > 8).cast("int")), "x", "y", "w", max_iter=1)
