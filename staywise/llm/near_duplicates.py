@@ -93,12 +93,16 @@ def sketcher(words: int):
 def triples(sketch: str) -> F.Column:
     """Keys of neighbouring sketch values, so that similar sets share one.
 
-    Of sets with up to five values, similar ones may differ in one value in the
-    middle; these use each choice of all values but one, and all of them.
+    Sets of four and five values may differ in the value in the middle, which leaves
+    no three neighbours alike; these use each choice of all values but one, and all
+    of them.  Sets of five have the keys of neighbours as well, to meet those of six.
     """
+    neighbours = f"transform(sequence(1, size({sketch}) - 2), i -> xxhash64({sketch}[i - 1], {sketch}[i], {sketch}[i + 1]))"
+    choices = f"concat(array(xxhash64({sketch})), transform(sequence(0, size({sketch}) - 1), i -> xxhash64(filter({sketch}, (x, j) -> j <> i))))"
     return F.expr(
-        f"""case when size({sketch}) > 5 then transform(sequence(1, size({sketch}) - 2), i -> xxhash64({sketch}[i - 1], {sketch}[i], {sketch}[i + 1]))
-            when size({sketch}) > 3 then concat(array(xxhash64({sketch})), transform(sequence(0, size({sketch}) - 1), i -> xxhash64(filter({sketch}, (x, j) -> j <> i))))
+        f"""case when size({sketch}) > 5 then {neighbours}
+            when size({sketch}) = 5 then concat({choices}, {neighbours})
+            when size({sketch}) = 4 then {choices}
             else array() end"""
     )
 

@@ -50,6 +50,7 @@ def test_near_duplicates_match_all_pairs(documents, size):
         rows.append((100 + i, " ".join(words)))
     rows += [(200 + i, passage + " " + t) for i, t in enumerate(sentences(60, 25, seed=4))]
     rows += [(300, "a b c d e f"), (301, "a b c d e"), (302, "x"), (303, "X"), (304, None), (305, ""), (306, "a b c d e g")]
+    rows += [(310, "k l m n o p"), (311, "k l m n o p q"), (312, "r s t u v w x y z"), (313, "r s t u v w x y z j")]  # 5 and 6 shingles
     found = near_duplicates.near_duplicates(documents(rows), shingle_words=size)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == linked(rows, size)
 
