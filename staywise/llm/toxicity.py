@@ -3,9 +3,11 @@
 Words written with digits and signs for letters, with letters repeated, or with gaps
 between letters are read as the output of a noisy channel.  Every character of such
 a word opens a few readings; the Viterbi algorithm finds the sequence of letters that
-is likeliest under a character model of ordinary words and the channel.  Words that
-allow one reading only are left as they are.  The restored words are then scored by a
-model of the words that mark toxic documents.
+is likeliest under a character model of ordinary words and the channel.  A doubled
+letter or a closing sign may be meant as it stands, so such a word is also read with
+all its letters.  Words that allow one reading only, and numbers, are left as they
+are.  The restored words are then scored by a model of the words that mark toxic
+documents.
 """
 
 from __future__ import annotations
@@ -32,7 +34,11 @@ SWAPPED, REPEATED, GAP = 1.0, 0.7, 0.7
 
 OUTER = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "@$!|+(") + "…“”„‚‘’«»–—¿¡"
 SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){2,}(?!\S)")
-LONG_RUN = re.compile(r"(.)\1\1")
+LONG_RUN, DOUBLED = re.compile(r"(.)\1\1+", re.DOTALL), re.compile(r"(.)\1", re.DOTALL)
+NUMBER = re.compile(r"[$+(]*\d[\d.,:/%()+!-]*")
+
+#: Signs that stand for letters, and those among them that often just surround a word.
+SIGNS, AROUND = re.compile(r"[@$!|+(]"), "!("
 
 
 class Restorer:
@@ -54,42 +60,67 @@ class Restorer:
         if len(self.known) > REMEMBERED:
             self.known = {}
         for word in found.difference(self.known):
-            self.known[word] = self.restored(word)
-        return {self.known[w] for w in found} - {""}
+            self.known[word] = self.readings(word)
+        return set().union(*(self.known[w] for w in found)) - {""}
 
-    def restored(self, word: str) -> str:
+    def readings(self, word: str) -> tuple[str, ...]:
+        """What a word may stand for, mostly one reading."""
         word = word.strip(OUTER)
-        if word.isalpha() and not LONG_RUN.search(word):
-            return word
-        core = word.rstrip("!|+($")
-        if core.isalpha() and not LONG_RUN.search(core):
-            return core
-        if len(core) > 40 or not any(c.isalpha() for c in core):
-            return core
-        return self.decoded(core)
-
-    def decoded(self, word: str) -> str:
-        """Viterbi over states of the last two letters read."""
-        best: dict[str, tuple[float, str]] = {"^^": (0.0, "")}
-        for at, sign in enumerate(word):
-            reached: dict[str, tuple[float, str]] = {}
-
-            def offer(state: str, cost: float, read: str) -> None:
+        if word.isalpha() and not DOUBLED.search(word) or NUMBER.fullmatch(word):
+            return (word,)
+        word = LONG_RUN.sub(r"\1\1", word)
+        found = set()
+        for form in {word, word.strip(AROUND)}:
+            if form.isalpha():
+                found.add(form)
+            else:
+                found.add(self.decoded(form, repeats=False, gaps=False))
+            if DOUBLED.search(form):
+                found.add(self.decoded(form, gaps=False))
+            if SIGNS.search(form):
+                found.add(self.decoded(form))
+        return tuple(found)
+
+    def decoded(self, word: str, repeats: bool = True, gaps: bool = True) -> str:
+        """Viterbi over states of the last two letters read.
+
+        ``repeats`` lets a letter written again be dropped, ``gaps`` a sign that could
+        be a letter.  Other signs are always dropped.
+        """
+        best: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
+        for sign in word:
+            letters = [(sign, 0.0)] if sign.isalpha() else [(x, SWAPPED) for x in LOOKALIKES.get(sign, "")]
+            gap = not sign.isalnum() and (gaps or not letters)
+            if len(best) == 1 and len(letters) < 2 and not (gap and letters):
+                (state, (cost, read)), = best.items()
+                letter = letters[0][0] if letters else sign
+                if gap:
+                    continue
+                if not (repeats and read and letter == read[1]):  # the only way on, whatever it costs
+                    best = {state[1] + letter: (cost, (read, letter))}
+                    continue
+            reached: dict[str, tuple[float, tuple | None]] = {}
+
+            def offer(state: str, cost: float, read: tuple | None) -> None:
                 if state not in reached or cost < reached[state][0]:
                     reached[state] = (cost, read)
 
-            letters = [(sign, 0.0)] if sign.isalpha() else [(x, SWAPPED) for x in LOOKALIKES.get(sign, "")]
             for state, (cost, read) in best.items():
                 for letter, extra in letters:
-                    offer(state[1] + letter, cost + extra + self._cost(state, letter), read + letter)
-                    if at and read and letter == read[-1]:
+                    offer(state[1] + letter, cost + extra + self._cost(state, letter), (read, letter))
+                    if repeats and read and letter == read[1]:
                         offer(state, cost + extra + REPEATED, read)
-                if not sign.isalnum():
+                if gap:
                     offer(state, cost + GAP, read)
                 elif not letters:
-                    offer(state[1] + sign, cost + self._cost(state, sign), read + sign)
+                    offer(state[1] + sign, cost + self._cost(state, sign), (read, sign))
             best = reached
-        return min((cost + self._cost(state, "$"), read) for state, (cost, read) in best.items())[1]
+        read = min((cost + self._cost(state, "$"), state, read) for state, (cost, read) in best.items())[2]
+        letters = []
+        while read:
+            read, letter = read
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def _cost(self, state: str, letter: str) -> float:
         return self.cost.get(state + letter) or self.unseen.get(state, 6.0)
@@ -154,9 +185,12 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict:
 
 
 def signals(words: set[str], weights: dict[str, float]) -> tuple[float, float]:
-    """The weight of the strongest marker word, and how many there are, up to 3."""
-    found = [weights[w] for w in words.intersection(weights)]
-    return round(max(found, default=0.0), 1), float(min(3, len(found)))
+    """The weight of the strongest marker word, and how many there are, up to 3.
+
+    Readings that differ in doubled letters only count as one word.
+    """
+    found = words.intersection(weights)
+    return round(max((weights[w] for w in found), default=0.0), 1), float(min(3, len({DOUBLED.sub(r"\1", w) for w in found})))
 
 
 def logistic(groups) -> np.ndarray:

@@ -33,12 +33,19 @@ def test_hidden_words_are_restored_and_scored(spark, documents):
         rows.append((i, " ".join(words)))
         labels.append((i, i % 2))
     model = toxicity.fit(documents(rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
-    hidden = [(1, "calm 1d10t stone"), (2, "river i d i o t market"), (3, "an idiooooot!"), (4, "i.d.i.o.t"), (5, "calm river 2024"), *((i, t) for i, t in ODD if i and i > 5)]
+    hidden = [(1, "calm 1d10t stone"), (2, "river i d i o t market"), (3, "an idiooooot!"), (4, "i.d.i.o.t"), (5, "calm river 2024"), (21, "an idiiot"), (22, "calm idio+ market"), (23, "i" + "d" * 60 + "iot"), *((i, t) for i, t in ODD if i and i > 5)]
     found = {r.doc_id: r.score for r in toxicity.with_toxicity(documents(hidden), model).collect()}
-    assert {i for i, score in found.items() if score >= 0.5} == {1, 2, 3, 4}
+    assert {i for i, score in found.items() if score >= 0.5} == {1, 2, 3, 4, 21, 22, 23}
     assert toxicity.fit(documents(rows).where("false"), spark.createDataFrame(labels, "doc_id long, toxic int"))["weights"] == {}
 
 
+def test_closing_signs_and_doubled_letters_are_read():
+    """Rude words made up for the test, with signs for their last letters."""
+    restorer = toxicity.Restorer({})
+    for hidden, word in [("a$$", "ass"), ("@$$!", "ass"), ("shi+", "shit"), ("ass", "ass"), ("(idiot!", "idiot"), ("2024", "2024")]:
+        assert word in restorer.words(hidden)
+
+
 def test_quality_shrinks_small_sites(spark, sf001):
     found = queries.run_site_quality(spark, sf001).join(queries.table(spark, sf001, "labels"), "doc_id").where("held_out")
     assert found.where("predicted = quality").count() >= 0.85 * found.count()
