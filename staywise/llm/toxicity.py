@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-#: Labelled documents that the model is fitted on, at most about, words it knows, and
+#: Labelled documents that marker words are learned from, at most about, words it knows, and
 #: words whose restored form a Python worker remembers.
 SAMPLE_DOCUMENTS, MARKER_WORDS, REMEMBERED = 20_000, 1000, 200_000
 
@@ -42,15 +42,16 @@ SIGNS, AROUND = re.compile(r"[@$!|+(]"), "!("
 
 
 class Restorer:
-    """Reads words through the channel, with the log-probabilities of letter triples."""
+    """Reads words through the channel, with the log-probabilities of letter triples.
 
-    def __init__(self, triples: dict[str, int]) -> None:
-        before = Counter()
-        for triple, n in triples.items():
-            before[triple[:2]] += n
-        self.cost = {t: -math.log((n + 0.01) / (before[t[:2]] + 1)) for t, n in triples.items()}
-        self.unseen = {b: -math.log(0.01 / (n + 1)) for b, n in before.items()}
-        self.known: dict[str, str] = {}
+    ``triples``: sorted codes and their counts.
+    """
+
+    def __init__(self, triples: tuple[np.ndarray, np.ndarray]) -> None:
+        self.codes, counts = triples
+        self.up_to = np.concatenate([[0], np.cumsum(counts)])
+        self.costs: dict[str, float] = {}
+        self.known: dict[str, tuple[str, ...]] = {}
 
     def words(self, text: str | None) -> set[str]:
         """Distinct restored words of a text, in lower case."""
@@ -58,7 +59,7 @@ class Restorer:
         found = set(text.split())
         found.update(re.sub(r"[ .\-_*]", "", m[0]) for m in SPACED.finditer(text))
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.known, self.costs = {}, {}
         for word in found.difference(self.known):
             self.known[word] = self.readings(word)
         return set().union(*(self.known[w] for w in found)) - {""}
@@ -123,15 +124,35 @@ class Restorer:
         return "".join(reversed(letters))
 
     def _cost(self, state: str, letter: str) -> float:
-        return self.cost.get(state + letter) or self.unseen.get(state, 6.0)
+        triple = state + letter
+        if triple not in self.costs:
+            code = triple_code(triple)
+            first = code >> 21 << 21
+            start, at, after, end = self.up_to[np.searchsorted(self.codes, np.array([first, code, code + 1, first + (1 << 21)]))].tolist()
+            self.costs[triple] = -math.log((after - at + 0.01) / (end - start + 1)) if end > start else 6.0
+        return self.costs[triple]
+
+
+def triple_code(triple: str) -> int:
+    return ord(triple[0]) << 42 | ord(triple[1]) << 21 | ord(triple[2])
+
+
+def triple_counts(words: Counter) -> pa.RecordBatch:
+    """How often each letter triple occurs in the ordinary ones of some words."""
+    kept = [(w, n) for word, n in words.items() if (w := word.strip(OUTER)).isalpha() and not LONG_RUN.search(w)]
+    signs = np.frombuffer("".join(f"^^{w}$" for w, _ in kept).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    within = (signs[:-2] != ord("$")) & (signs[1:-1] != ord("$"))
+    codes, place = np.unique((signs[:-2] << 42 | signs[1:-1] << 21 | signs[2:])[within], return_inverse=True)
+    times = np.repeat(np.array([n for _, n in kept], dtype=np.int64), np.array([len(w) + 1 for w, _ in kept], dtype=np.int64))
+    return pa.record_batch([pa.array(codes), pa.array(np.bincount(place, times, len(codes)).astype(np.int64))], ["triple", "n"])
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> dict:
     """Letter triples, marker words with their weights, and a logistic curve.
 
-    ``documents``: ``doc_id, text``; ``labels``: ``doc_id, toxic``.  Rows without a
-    label don't count.  About ``SAMPLE_DOCUMENTS`` of the labelled ones are used,
-    chosen by a hash.  Without both classes every score is the share of toxic rows.
+    ``documents``: ``doc_id, text``; ``labels``: ``doc_id, toxic``.  Letter triples are
+    counted in all documents.  For the rest, about ``SAMPLE_DOCUMENTS`` of the labelled
+    ones are used, chosen by a hash.  Without both classes every score is the share of toxic rows.
     """
     known = documents.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
     total = labels.where("toxic is not null").count()
@@ -142,15 +163,14 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict:
         seen = Counter()
         for batch in batches:
             for text in batch["text"]:
-                for word in set((text.as_py() or "").lower().split()):
-                    word = word.strip(OUTER)
-                    if word.isalpha() and len(word) <= 40 and not LONG_RUN.search(word):
-                        padded = f"^^{word}$"
-                        seen.update(padded[i : i + 3] for i in range(len(padded) - 2))
-        yield pa.record_batch([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["triple", "n"])
-
-    counted = sample.mapInArrow(letters, "triple string, n long").groupBy("triple").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "triple").limit(100_000)
-    triples = {r["triple"]: r["n"] for r in counted.collect()}
+                seen.update(set((text.as_py() or "").lower().split()))
+                if len(seen) > REMEMBERED:
+                    yield triple_counts(seen)
+                    seen = Counter()
+        yield triple_counts(seen)
+
+    counted = documents.select("text").mapInArrow(letters, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow().sort_by("triple")
+    triples = counted["triple"].to_numpy(), counted["n"].to_numpy()
 
     def words(batches):
         restorer, seen = Restorer(triples), {0: Counter(), 1: Counter()}

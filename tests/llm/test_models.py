@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -32,7 +33,9 @@ def test_hidden_words_are_restored_and_scored(spark, documents):
             words[draw.randrange(30)] = "idiot"
         rows.append((i, " ".join(words)))
         labels.append((i, i % 2))
+    rows.append((900, "жук"))  # without a label
     model = toxicity.fit(documents(rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert toxicity.triple_code("жук") in model["triples"][0]
     hidden = [(1, "calm 1d10t stone"), (2, "river i d i o t market"), (3, "an idiooooot!"), (4, "i.d.i.o.t"), (5, "calm river 2024"), (21, "an idiiot"), (22, "calm idio+ market"), (23, "i" + "d" * 60 + "iot"), *((i, t) for i, t in ODD if i and i > 5)]
     found = {r.doc_id: r.score for r in toxicity.with_toxicity(documents(hidden), model).collect()}
     assert {i for i, score in found.items() if score >= 0.5} == {1, 2, 3, 4, 21, 22, 23}
@@ -41,7 +44,7 @@ def test_hidden_words_are_restored_and_scored(spark, documents):
 
 def test_closing_signs_and_doubled_letters_are_read():
     """Rude words made up for the test, with signs for their last letters."""
-    restorer = toxicity.Restorer({})
+    restorer = toxicity.Restorer((np.zeros(0, int), np.zeros(0, int)))
     for hidden, word in [("a$$", "ass"), ("@$$!", "ass"), ("shi+", "shit"), ("ass", "ass"), ("(idiot!", "idiot"), ("2024", "2024")]:
         assert word in restorer.words(hidden)
 
