@@ -24,6 +24,17 @@ def test_language_of_odd_rows(documents):
     assert {r.lang_pred for r in nothing} == {"und"} and len(nothing) == len(ODD)
 
 
+def test_code_lengths_are_exact_and_tell_scripts_apart(documents):
+    texts = {"he": "אב גד אב הו", "ru": "аб вг аб де", "ja": "日本語の本 日本"}
+    languages, trees = language_id.fit(documents([(i, t, lang, "s", 0) for i, (lang, t) in enumerate(texts.items())]))
+    for before in ("אב", "日本", "zz", "аб в"):
+        context = int(language_id.contexts(before.encode())[-1]) << 8 & language_id.low(5)
+        for tree in trees:
+            assert np.exp2(-tree.bits(context + np.arange(256))).sum() == pytest.approx(1)
+    found = language_id.with_language(documents([(1, "אב"), (2, "аб"), (3, "本")]), languages, trees).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "he", 2: "ru", 3: "ja"}
+
+
 def test_hidden_words_are_restored_and_scored(spark, documents):
     """Texts made up for the test: one rude word marks the toxic half."""
     draw, rows, labels = random.Random(2), [], []
