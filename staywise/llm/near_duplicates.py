@@ -30,7 +30,7 @@ from staywise.llm.word_hashes import hashed, mixed, rolling, slices, texts_of
 from staywise.workspace import materialize
 
 #: Sketch size, members up to which a list gives all pairs, and similarity of a union sketch that rules a pair out.
-SKETCH, SHORT_LIST, RULED_OUT = 48, 24, 0.5
+SKETCH, SHORT_LIST, RULED_OUT = 48, 24, 0.35
 
 #: Counters for the frequency of shingles.
 SLOTS = 1 << 18

@@ -55,6 +55,15 @@ def test_near_duplicates_match_all_pairs(documents, size):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == linked(rows, size)
 
 
+def test_near_duplicates_with_unlike_sketches(documents):
+    """Nine tenths of the words are shared, but few of those with the smallest hashes."""
+    words = [f"w{i}" for i in range(300)]
+    words.sort(key=lambda w: near_duplicates.shingle_sets([w.encode()], 1)[0][0])
+    rows = [(1, " ".join(words[:28:2] + words[28:])), (2, " ".join(words[1:28:2] + words[28:]))]
+    found = near_duplicates.near_duplicates(documents(rows), shingle_words=1)
+    assert {r.component_id for r in found.collect()} == {1}
+
+
 def test_near_duplicates_of_odd_and_no_rows(documents):
     found = near_duplicates.near_duplicates(documents(ODD).withColumnRenamed("n_chars", "sketch")).collect()
     assert len(found) == sum(i is not None for i, _ in ODD)
