@@ -147,6 +147,16 @@ def read_lemmas(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEMMA_SCHEMA).parquet(path)
 
 
+def streamed_path(path: str) -> str:
+    """``path`` as a pattern that only it matches, for a file stream.
+
+    A stream over a plain path must be given a folder.  A pattern may match a single
+    file as well, so a table can be streamed whether it is one file or a folder.
+    """
+    plain = path.rstrip("/")
+    return f"{plain[:-1]}[{plain[-1]}]"
+
+
 def _is_csv(path: str) -> bool:
     return os.path.splitext(path.rstrip("/"))[1].lower() == ".csv"
 
@@ -164,4 +174,5 @@ __all__ = [
     "read_profile_snapshots",
     "read_profiles",
     "read_word_vectors",
+    "streamed_path",
 ]

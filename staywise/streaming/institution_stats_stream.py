@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staywise.functions.html_stats import page_values
 from staywise.operators.institutions import VALUE_FIELDS, pending_institutions, statistics_columns, successful_pages
 from staywise.sources.schemas import INSTITUTION_PAGE_SCHEMA
+from staywise.sources.tables import streamed_path
 
 OUTPUT_COLUMNS = ("university", "avg_cost_after_aid", "graduation_rate", "acceptance_rate", "page_id", "fetched_at")
 
@@ -109,7 +110,7 @@ def start_institution_stats_stream(
     reader = spark.readStream.schema(INSTITUTION_PAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    pages = reader.parquet(pages_dir)
+    pages = reader.parquet(streamed_path(pages_dir))
     pending = pending_institutions(names, done)
     stream = latest_values_stream(pages, pending)
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(_upsert(output_path, checkpoint_path))

@@ -181,3 +181,13 @@ def test_second_run_skips_a_name_with_a_line_break(spark, sf001):
     jobs.start_output(TableFolder(spark, sf001).institutions(), out)  # an existing folder stays as it is
     assert jobs.collect_institution_stats(spark, names, pages, out).count() == 1
     assert jobs.collect_institution_stats(spark, names, pages, out).count() == 0
+
+
+def test_stream_job_reads_a_table_in_one_file_and_in_a_folder(spark, sf001):
+    """The registered job gives the same rows for both forms of the page table."""
+    copy = _fresh("staywise-tables-")
+    for name in ("institution_pages", "institution_names", "institutions"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(copy, f"{name}.parquet"))
+    assert os.path.isfile(os.path.join(sf001, "institution_pages.parquet"))
+    one, many = (sorted(map(tuple, stream.run_institution_stats_stream(spark, folder).collect())) for folder in (sf001, copy))
+    assert one == many and one
