@@ -105,6 +105,16 @@ def test_byte_bpe_equals_the_library(documents):
     assert byte_bpe.encoded(documents(ODD).where("false"), content).count() == 0
 
 
+def test_byte_bpe_tells_pieces_with_a_null_character_apart():
+    """Random texts made up for the test, encoded together."""
+    draw = random.Random(4)
+    texts = ["A clean text. It ends.", "One .\x00 two", *("".join(draw.choice("ab .\x00\x01é\n1") for _ in range(40)) for _ in range(300))]
+    content = tokenizer_file("byte_bpe_50k.json")
+    known, tokenizer = byte_bpe.vocabulary(content), Tokenizer.from_str(content)
+    ids = byte_bpe.encode_texts(texts, known, byte_bpe.compile_automaton([b"clean", b"."], known)).to_pylist()
+    assert ids == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_hold_the_library_ids_in_order(spark, documents, tmp_path):
     rows = [r for r in ODD if r[0] is not None] + [(30, "The END, the end. it's <|ENDOFTEXT|> <|endoftext|> a.b. c.,")]
     content = tokenizer_file("word_bpe_49k.json")
