@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staywise.llm import (
     byte_bpe,
+    collocations,
     language_id,
     learned_partitions,
     near_duplicates,
@@ -119,3 +120,8 @@ def run_site_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = site_quality.with_quality(documents, weights, host="source", path="lang")
     good = F.col("quality_score") >= 0.5
     return scored.select("doc_id", held_out.alias("held_out"), "source", "lang", "host_quality", "path_quality", F.col("quality_score").alias("score"), good.cast("int").alias("predicted"), good.alias("kept"))
+
+
+def run_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(table(spark, folder, "documents"))
