@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staywise.llm import (
     byte_bpe,
     collocations,
+    interpolated_lm,
     language_id,
     learned_partitions,
     near_duplicates,
@@ -125,3 +126,10 @@ def run_site_quality(spark: SparkSession, folder: str) -> DataFrame:
 def run_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words attract each other most."""
     return collocations.collocations(table(spark, folder, "documents"))
+
+
+def run_interpolated_lm(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    scored = interpolated_lm.with_scores(table(spark, folder, "documents"), fold(7) != 2)
+    held_out = F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
