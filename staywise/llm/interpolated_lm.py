@@ -24,7 +24,7 @@ from staywise.llm.word_hashes import BASE, hashed, mixed, slices, texts_of
 from staywise.workspace import materialize
 
 #: Text of a section, longest word sequence counted, and share of the learning documents held back.
-SECTION_BYTES, ORDER, HELD_BACK = 12 << 20, 2, 0.1
+SECTION_BYTES, ORDER, HELD_BACK = 4 << 20, 2, 0.1
 
 #: Stand for the beginning and the end of a document.
 BEGIN, END = np.uint64(1), np.uint64(2)
