@@ -82,7 +82,7 @@ def sanitize_numeric(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS, dtype
 def column_medians(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS) -> DataFrame:
     """One row of exact medians (middle pair averaged); NULL for an all-NULL column.
 
-    Computed with ``quantiles.exact_medians`` (two bounded passes), and
+    Computed with ``quantiles.exact_medians`` (a few bounded passes), and
     returned as a one-row DataFrame ``median_<col>``.
     """
     values = exact_medians(df, cols)

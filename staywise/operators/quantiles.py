@@ -1,177 +1,121 @@
-"""Exact medians that keep every task and the driver bounded.
-
-Spark's exact ``median`` merges all distinct values of a column in one
-final task, which does not scale to very large inputs.  Here the exact
-median is found in two passes:
-
-1. counts and an approximate bracket around the middle rank, from
-   mergeable quantile sketches (``percentile_approx``; rank error at most
-   ``n / accuracy``);
-2. per column, the number of values below the bracket and the distinct
-   values inside it with their counts, grouped by (column, value) with
-   map-side combining.
-
-The bracket holds about ``6 n / accuracy`` values, so only a small table
-reaches the driver, which walks it to the exact middle rank(s).  When that
-would exceed ``MAX_COLLECT`` values (very large inputs), the bracket is
-first narrowed: one pass counts the values below and inside it, and a
-sketch restricted to the bracket shrinks it by a factor of about
-``accuracy / 6``.  Should a
-bracket miss the middle ranks (possible only for tiny inputs), that column
-is redone with the full value range.  NULLs are skipped; NaN counts as a
-value larger than any other, as in Spark's ordering.
+"""Exact medians by counted slices.
+
+Spark's exact ``median`` merges all distinct values of a column in one final task.  Here
+the middle value is closed in on instead.  A bounded random sample gives the edges of a
+few hundred slices, and one pass counts the values in each slice and on each edge.  If the
+middle rank falls on an edge, as it does when one value dominates, that is the median.
+Otherwise only its slice is looked at again, until it holds few enough values to count
+them one by one.  Each pass shrinks the slice several hundredfold.
+
+A task returns at most a row for each slice, and the last pass at most ``max_collect``
+values.  NULLs are skipped; NaN counts as larger than any other value, as in Spark's ordering.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
-
-
-def _middle_ranks(n: int) -> tuple[int, int]:
-    return (n + 1) // 2, n // 2 + 1
-
-
-def _bracket_counts(df: DataFrame, cols: Sequence[str], brackets: dict) -> dict:
-    """Per column: values below ``lo`` and sorted (value, count) within [lo, hi]."""
-    keys = list(brackets)
-    entries = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("k"), F.col(cols[i]).cast("double").alias("v")) for i in keys])
-    ).alias("e")
-    long = df.select(entries).select("e.k", "e.v").where(F.col("v").isNotNull())
-    lo, hi = _where_key(keys, brackets, F.col("k"))
-    where = F.when(F.col("v") < lo, F.lit("below")).when(F.col("v") <= hi, F.lit("in")).otherwise(F.lit("above"))
-    tagged = long.select("k", where.alias("where"), F.when(where == "in", F.col("v")).alias("v"))
-    rows = tagged.groupBy("k", "where", "v").agg(F.count(F.lit(1)).alias("n")).collect()
-    out = {i: {"below": 0, "above": 0, "values": []} for i in keys}
-    for r in rows:
-        if r["where"] == "in":
-            out[r["k"]]["values"].append((r["v"], r["n"]))
-        else:
-            out[r["k"]][r["where"]] = r["n"]
-    for i in keys:
-        out[i]["values"].sort(key=lambda t: (t[0] != t[0], t[0]))  # NaN last
-    return out
-
-
-def _pick(below: int, values: list, r1: int, r2: int):
-    seen = below
-    v1 = v2 = None
-    for v, n in values:
-        if v1 is None and seen + n >= r1:
-            v1 = v
-        if seen + n >= r2:
-            v2 = v
-            break
-        seen += n
-    if v1 is None or v2 is None or below >= r1:
-        return None
-    return (v1 + v2) / 2.0
-
-
-def sketch_columns(cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> list:
-    """First-pass aggregates (count, bracket, min, max) for ``exact_medians``.
-
-    The exact counts always come from the second pass, so the sketch may
-    come from an earlier pass over the same rows.
-    """
-    margin = 3.0 / accuracy
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.percentile_approx(x, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias(f"b{i}"),
-            F.min(x).alias(f"lo{i}"),
-            F.max(x).alias(f"hi{i}"),
-        ]
-    return aggs
+#: A column's index and the values that its middle ranks lie between, both excluded; None is open.
+Interval = tuple[int, float | None, float | None]
 
 
-# Most (value, count) rows collected per column; larger brackets are narrowed first.
-MAX_COLLECT = 1_000_000
-
-
-def _where_key(keys, brackets, k):
-    """Per-row bracket bounds for the column key ``k``."""
-    lo = hi = None
-    for i in keys:
-        is_key = k == F.lit(i)
-        lo = F.when(is_key, F.lit(float(brackets[i][0]))) if lo is None else lo.when(is_key, F.lit(float(brackets[i][0])))
-        hi = F.when(is_key, F.lit(float(brackets[i][1]))) if hi is None else hi.when(is_key, F.lit(float(brackets[i][1])))
-    return lo, hi
-
-
-def _narrow(df: DataFrame, cols: Sequence[str], brackets: dict, accuracy: int) -> dict:
-    """Shrink brackets that hold too many values: count below/inside, then sketch inside.
-
-    Two passes, each returning a handful of numbers per column.
-    """
-    keys = list(brackets)
-    inside = {i: (F.col(cols[i]).cast("double") >= F.lit(float(brackets[i][0]))) & (F.col(cols[i]).cast("double") <= F.lit(float(brackets[i][1]))) for i in keys}
-    aggs = []
-    for i in keys:
-        x = F.col(cols[i]).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.count_if(x < F.lit(float(brackets[i][0]))).alias(f"b{i}"), F.count_if(inside[i]).alias(f"m{i}")]
-    c = df.agg(*aggs).first()
-    margin = 3.0 / accuracy
-    sketches = []
-    quantiles = {}
-    for i in keys:
-        n, below, m = c[f"n{i}"], c[f"b{i}"], c[f"m{i}"]
-        r1, r2 = _middle_ranks(n)
-        q1 = max(0.0, (r1 - below - 1) / max(m, 1) - margin)
-        q2 = min(1.0, (r2 - below) / max(m, 1) + margin)
-        quantiles[i] = m
-        sketches.append(F.percentile_approx(F.when(inside[i], F.col(cols[i]).cast("double")), [q1, q2], accuracy).alias(f"q{i}"))
-    q = df.agg(*sketches).first()
-    return {i: ((q[f"q{i}"][0], q[f"q{i}"][1]), 6.0 * quantiles[i] / accuracy + 1) for i in keys}
-
-
-def exact_medians(
-    df: DataFrame,
-    cols: Sequence[str],
-    accuracy: int = DEFAULT_ACCURACY,
-    sketch: dict | None = None,
-    max_collect: int = MAX_COLLECT,
-) -> dict:
+def exact_medians(df: DataFrame, cols: Sequence[str], slices: int = 500, max_collect: int = 100_000) -> dict:
     """Exact median (middle pair averaged) of each column; None when all NULL.
 
-    ``sketch`` is the result of ``sketch_columns`` over ``df`` when it was
-    already computed.  Brackets expected to hold more than ``max_collect``
-    values are narrowed before their values are counted.
+    ``df`` is read several times, so it should be stored rather than computed anew.
     """
     cols = list(cols)
-    first = sketch if sketch is not None else df.agg(*sketch_columns(cols, accuracy)).first().asDict()
-    result = {c: None for c in cols}
-    todo = {i: (first[f"b{i}"][0], first[f"b{i}"][1]) for i in range(len(cols)) if first[f"n{i}"]}
-    expected = {i: 6.0 * first[f"n{i}"] / accuracy + 1 for i in todo}
-    full = {i: (first[f"lo{i}"], first[f"hi{i}"]) for i in todo}
-    for _ in range(8):
-        big = {i: todo[i] for i in todo if expected[i] > max_collect}
-        if not big:
-            break
-        for i, (bracket, size) in _narrow(df, cols, big, accuracy).items():
-            todo[i], expected[i] = bracket, size
-    for attempt in range(2):
-        if not todo:
-            break
-        found = _bracket_counts(df, cols, todo)
-        missed = {}
-        for i in todo:
-            f = found[i]
-            n = f["below"] + f["above"] + sum(c for _, c in f["values"])
-            r1, r2 = _middle_ranks(n)
-            value = _pick(f["below"], f["values"], r1, r2)
-            if value is not None:
-                result[cols[i]] = value
-            elif first[f"n{i}"] <= max_collect:
-                missed[i] = full[i]
-            else:
-                raise RuntimeError(f"median bracket of {cols[i]} missed the middle rank; raise accuracy")
-        todo = missed if attempt == 0 else {}
-    return result
+    values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    rows = values.count()
+    ranks: dict[int, tuple[int, int]] = {}
+    found: dict[tuple[int, int], float] = {}
+    open_: dict[Interval, tuple[int, int]] = {(i, None, None): (0, rows) for i in range(len(cols))}  # values below, and within at most
+    seed = 0
+    while open_:
+        few = [x for x, (_, size) in open_.items() if size <= max_collect]
+        many = {x: size for x, (_, size) in open_.items() if size > max_collect}
+        seed += 1
+        edges = sampled_edges(values, many, slices, seed) if many else {}
+        parts = counted_parts(values, few, edges)
+        narrower = {}
+        for interval, (below, _) in open_.items():
+            i, counts = interval[0], parts.get(interval, [])
+            if i not in ranks:
+                n = sum(size for *_, size in counts)
+                ranks[i] = ((n + 1) // 2, n // 2 + 1) if n else ()
+            for low, high, size in counts:
+                for rank in ranks[i]:
+                    if below < rank <= below + size and (i, rank) not in found:
+                        if low is not None and (low == high or low != low):
+                            found[i, rank] = low
+                        else:
+                            narrower[i, low, high] = (below, size)
+                below += size
+        open_ = narrower
+    return {c: sum(found[i, r] for r in ranks[i]) / 2 if ranks[i] else None for i, c in enumerate(cols)}
+
+
+def within(batch: pa.RecordBatch, interval: Interval) -> np.ndarray:
+    """The values of a batch that lie in an interval, NaN above all others."""
+    i, low, high = interval
+    x = batch.column(i).drop_null().to_numpy()
+    if low is not None:
+        x = x[~(x <= low)]
+    return x if high is None else x[x < high]
+
+
+def sampled_edges(values: DataFrame, sizes: dict[Interval, int], slices: int, seed: int) -> dict[Interval, np.ndarray]:
+    """About ``slices`` values of each interval, drawn at random."""
+    intervals = list(sizes)
+
+    def draw(batches):
+        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for batch in batches:
+            for k, interval in enumerate(intervals):
+                x = within(batch, interval)
+                x = x[random.random(len(x)) < slices / sizes[interval]]
+                x = x[~np.isnan(x)]
+                yield pa.record_batch([pa.array(np.full(len(x), k)), pa.array(x)], ["interval", "edge"])
+
+    drawn = values.mapInArrow(draw, "interval long, edge double").toArrow()
+    of, edge = drawn["interval"].to_numpy(), drawn["edge"].to_numpy()
+    return {interval: np.unique(edge[of == k]) for k, interval in enumerate(intervals)}
+
+
+def counted_parts(values: DataFrame, few: list[Interval], edges: dict[Interval, np.ndarray]) -> dict[Interval, list[tuple]]:
+    """Ascending ``(low, high, count)`` parts of each interval; a single value has two equal bounds.
+
+    Intervals in ``few`` are split into all their values, the others at their edges.
+    """
+    intervals = [*few, *edges]
+
+    def count(batches):
+        for batch in batches:
+            for k, interval in enumerate(intervals):
+                x = within(batch, interval)
+                if k < len(few):
+                    x, n = np.unique(x, return_counts=True)
+                    part = np.zeros(len(n), np.int64)
+                else:  # odd numbers are edges, even ones the gaps between them
+                    known = edges[interval]
+                    part, n = np.unique(np.searchsorted(known, x, side="left") + np.searchsorted(known, x, side="right"), return_counts=True)
+                    x = np.zeros(len(n))
+                yield pa.record_batch([pa.array(np.full(len(n), k)), pa.array(part), pa.array(x), pa.array(n)], ["interval", "part", "value", "n"])
+
+    rows = values.mapInArrow(count, "interval long, part long, value double, n long").groupBy("interval", "part", "value").agg(F.sum("n").alias("n")).collect()
+    out: dict[Interval, list[tuple]] = {interval: [] for interval in intervals}
+    for r in sorted(rows, key=lambda r: (r["interval"], r["part"], r["value"] != r["value"], r["value"])):
+        interval = intervals[r["interval"]]
+        low = high = r["value"]
+        if r["interval"] >= len(few):
+            known, (at, is_edge) = edges[interval], divmod(r["part"], 2)
+            low = float(known[at]) if is_edge else float(known[at - 1]) if at else interval[1]
+            high = low if is_edge else float(known[at]) if at < len(known) else interval[2]
+        out[interval].append((low, high, r["n"]))
+    return out

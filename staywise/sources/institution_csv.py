@@ -3,7 +3,8 @@
 Lookup runs append their rows to one output folder; each run adds new part
 files and never rewrites existing ones, so a stopped run loses nothing.
 Quotes inside quoted fields are doubled in both directions (a school name
-may hold quotes and commas), and NULL is an empty, unquoted field.
+may hold quotes and commas).  NULL is an empty field, and an empty name is a pair of
+quotes with nothing between them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: What an empty name is read as at first, to tell it from NULL.  No name can hold these characters.
+_EMPTY_NAME = "\uffff\uffff"
+
 #: A name may span lines, so a file is read by one task; this bounds its size.
 ROWS_PER_FILE = 200_000
 
@@ -56,7 +60,7 @@ def read_institution_csv(spark: SparkSession, path: str | list[str]) -> DataFram
     """
     width = len(INSTITUTION_CSV_HEADERS)
     schema = ", ".join(f"c{i} string" for i in range(width))
-    options = _CSV_OPTIONS | {"header": "false", "multiLine": "true"}
+    options = _CSV_OPTIONS | {"header": "false", "multiLine": "true", "emptyValue": _EMPTY_NAME}
     lines = spark.read.schema(schema).options(**options).csv(path).select(
         F.col("_metadata.file_path").alias("file"), F.array(*[f"c{i}" for i in range(width)]).alias("fields")
     )
@@ -64,9 +68,8 @@ def read_institution_csv(spark: SparkSession, path: str | list[str]) -> DataFram
     headers = lines.where(is_header).groupBy("file").agg(F.first("fields").alias("header"))  # a row for each file
     rows = lines.where(~is_header).join(headers, "file", "left")
     known = F.coalesce(F.col("header"), F.raise_error(F.concat(F.lit("school statistics without the expected header: "), F.col("file"))).cast("array<string>"))
-    return rows.select(
-        *[
-            F.element_at("fields", F.array_position(known, header).cast("int")).cast(field.dataType).alias(field.name)
-            for field, header in zip(INSTITUTION_SCHEMA.fields, INSTITUTION_CSV_HEADERS)
-        ]
-    )
+    values = {header: F.element_at("fields", F.array_position(known, header).cast("int")) for header in INSTITUTION_CSV_HEADERS}
+    texts = {header: F.when(value != _EMPTY_NAME, value) for header, value in values.items()}
+    name = INSTITUTION_CSV_HEADERS[0]
+    texts[name] = F.when(values[name] == _EMPTY_NAME, "").otherwise(values[name])
+    return rows.select(*[texts[header].cast(field.dataType).alias(field.name) for field, header in zip(INSTITUTION_SCHEMA.fields, INSTITUTION_CSV_HEADERS)])

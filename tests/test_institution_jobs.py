@@ -103,6 +103,9 @@ def test_csv_round_trip_keeps_names_and_nulls(spark):
         ("Université de Lumvar", None, 0.5, None),
         ("  Padded School ", 12.0, 0.0, 1.0),
         ("Comma, Only", 1e7, 0.0001, None),
+        ("", 5.0, None, None),
+        (None, 6.0, None, None),
+        ('back\\slash\\", "', None, None, None),
     ]
     df = spark.createDataFrame(rows, INSTITUTION_SCHEMA)
     out = os.path.join(_fresh("staywise-csv-"), "stats")

@@ -3,11 +3,13 @@
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staywise.functions.duration import months_in, years_in
+from staywise.operators import quantiles
 from staywise.operators.quantiles import exact_medians
 
 values = st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False)), max_size=60)
@@ -45,6 +47,16 @@ def test_duration_parse_matches_python_regex(spark, texts):
 @given(st.lists(st.one_of(st.none(), st.integers(0, 50).map(float), st.floats(-1e3, 1e3, allow_nan=False)), min_size=1, max_size=300))
 def test_exact_medians_with_narrowed_brackets_match_numpy(spark, xs):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
-    got = exact_medians(df, ["x"], accuracy=50, max_collect=5)["x"]
+    got = exact_medians(df, ["x"], slices=50, max_collect=5)["x"]
     present = [x for x in xs if x is not None]
     assert got == (float(np.median(present)) if present else None)
+
+
+@pytest.mark.parametrize("values, passes", [([7.0] * 3000 + [float(i) for i in range(2000)], 1), ([float(i * i % 7919) for i in range(4999)], 2)])
+def test_medians_take_few_passes(spark, monkeypatch, values, passes):
+    """One where a value dominates, two to shrink 5,000 values to 100 and count these."""
+    calls, count = [], quantiles.counted_parts
+    monkeypatch.setattr(quantiles, "counted_parts", lambda *args: calls.append(1) or count(*args))
+    df = spark.createDataFrame([(v, None) for v in values], "x double, empty double").repartition(4)
+    assert quantiles.exact_medians(df, ["x", "empty"], slices=200, max_collect=150) == {"x": float(np.median(values)), "empty": None}
+    assert len(calls) == passes
