@@ -13,7 +13,9 @@ tokenizer:
   label element;
 * the value is the full text of the label element's next sibling element,
   entities decoded, white-space runs collapsed to one space and trimmed;
-* no label element, or no next sibling element, gives NULL.
+* no label element, or no next sibling element, gives NULL;
+* end tags that HTML lets authors leave out are filled in, so that in
+  ``<td>Graduation rate<td>87%`` the second cell follows the first.
 
 The parsing runs inside an Arrow-batched pandas UDF, one page per call of
 ``label_values``.
@@ -48,6 +50,18 @@ def _make_label_values():
     )
     ignored = frozenset(["script", "style"])
 
+    # Start tags that end an open element: which ones, and the elements that keep them apart.
+    cell, entry = frozenset(["td", "th"]), frozenset(["dt", "dd"])
+    ends = {
+        "td": (cell, ["table", "tr"]), "th": (cell, ["table", "tr"]), "tr": (frozenset(["tr"]), ["table"]),
+        "li": (frozenset(["li"]), ["ul", "ol"]), "dt": (entry, ["dl"]), "dd": (entry, ["dl"]),
+    }
+    blocks = (
+        "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+        "header hr main menu nav ol p pre section table ul"
+    )
+    ends |= {tag: (frozenset(["p"]), ["table", "td", "th", "button", "object"]) for tag in blocks.split()}
+
     class Element:
         __slots__ = ("tag", "parent", "children")
 
@@ -69,11 +83,21 @@ def _make_label_values():
             if tag in ignored:
                 self.ignoring = 1
                 return
+            self.end_implied(tag)
             node = Element(tag, self.stack[-1])
             self.stack[-1].children.append(node)
             if tag not in void:
                 self.stack.append(node)
 
+        def end_implied(self, tag):
+            ended, limits = ends.get(tag, ((), ()))
+            for i in range(len(self.stack) - 1, 0, -1):
+                if self.stack[i].tag in ended:
+                    del self.stack[i:]
+                    return
+                if self.stack[i].tag in limits:
+                    return
+
         def handle_startendtag(self, tag, attrs):
             if self.ignoring:
                 return

@@ -194,3 +194,22 @@ def test_stream_job_reads_a_table_in_one_file_and_in_a_folder(spark, sf001):
     assert os.path.isfile(os.path.join(sf001, "institution_pages.parquet"))
     one, many = (sorted(map(tuple, stream.run_institution_stats_stream(spark, folder).collect())) for folder in (sf001, copy))
     assert one == many and one
+
+
+@pytest.mark.parametrize(
+    "html, value",
+    [
+        ("<table><tr><td>Graduation rate<td>87%</table>", "87%"),
+        ("<table><tr><th>Graduation rate<th>87%<tr><td>x<td>y</table>", "87%"),
+        ("<table><tr><td>Graduation rate<tr><td>5%</table>", None),
+        ("<ul><li>Graduation rate<li><b>87</b>%</ul>", "87%"),
+        ("<dl><dt>Graduation rate<dd>87 %<dt>Other<dd>1</dl>", "87 %"),
+        ("<p>Graduation rate<p>87%", "87%"),
+        ("<p>Graduation rate<div>87%</div>", "87%"),
+        ("<ul><li>Graduation rate<ul><li>inner</ul><li>87%</ul>", "87%"),
+        ("<table><tr><td><table><tr><td>Graduation rate</table><td>87%</table>", None),
+    ],
+)
+def test_values_follow_labels_without_end_tags(html, value):
+    """Pages made up for the test, as browsers read them."""
+    assert label_values(html)["graduation_text"] == value
