@@ -11,7 +11,6 @@ documents, or the counts alone, without reading the rest.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from functools import lru_cache
 
@@ -79,7 +78,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     offsets = parts.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("offset"))
-    return rows.join(offsets, "part").select("doc_id", (F.col("offset") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(offsets), "part").select("doc_id", (F.col("offset") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksums(rows: DataFrame) -> DataFrame:
@@ -96,8 +95,8 @@ def with_checksums(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(sums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-#: Punctuation between a letter and white space is a piece of its own.  Apostrophes may start a contraction.
-ENDING = re.compile(rb"(?<=[a-z])([!-&(-/:-@\[-`{-~]+)(?=\s)")
+#: Punctuation after the last letter of a piece is encoded apart.  Apostrophes may start a contraction.
+ENDING = bytes(c for c in range(33, 127) if not chr(c).isalnum() and c != ord("'"))
 
 
 @lru_cache(maxsize=2)
@@ -123,18 +122,26 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        pieces = [data.split() if b"<|" in data else ENDING.sub(rb" \1", data.lower()).split() for data in ((text or "").encode() for text in texts)]
+        pieces = [data.split() if b"<|" in data else data.lower().split() for data in ((text or "").encode() for text in texts)]
         missing = set().union(*pieces).difference(self.known)
         if len(self.known) + len(missing) > REMEMBERED_PIECES:
             self.older, self.known = self.known, {}
             missing = set().union(*pieces)
-        unseen = []
+        whole, ended = [], []
         for piece in missing:
             ids = self.older.get(piece)
-            if ids is None:
-                unseen.append(piece)
-            else:
+            if ids is not None:
                 self.known[piece] = ids
-        for piece, encoding in zip(unseen, self.tokenizer.encode_batch_fast([p.decode() for p in unseen], add_special_tokens=False)):
+                continue
+            word = piece.rstrip(ENDING)
+            if word and word != piece and word[-1:].isalpha() and b"<|" not in piece:
+                ended.append((piece, word, piece[len(word) :]))
+            else:
+                whole.append(piece)
+        parts = {part for _, *both in ended for part in both}.difference(self.known, whole)
+        whole.extend(parts)
+        for piece, encoding in zip(whole, self.tokenizer.encode_batch_fast([p.decode() for p in whole], add_special_tokens=False)):
             self.known[piece] = np.array(encoding.ids, dtype="<i4").tobytes()
+        for piece, word, ending in ended:
+            self.known[piece] = self.known[word] + self.known[ending]
         return [b"".join(map(self.known.__getitem__, line)) for line in pieces]

@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-#: Labelled documents that marker words are learned from, at most about, words it knows, and
-#: words whose restored form a Python worker remembers.
-SAMPLE_DOCUMENTS, MARKER_WORDS, REMEMBERED = 20_000, 1000, 200_000
+from staywise.workspace import materialize
+
+#: Labelled documents that marker words are learned from, at most about, and words whose
+#: restored form a Python worker remembers.
+SAMPLE_DOCUMENTS, REMEMBERED = 20_000, 200_000
 
 #: Letters that digits and signs are written for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
@@ -152,12 +154,15 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict:
 
     ``documents``: ``doc_id, text``; ``labels``: ``doc_id, toxic``.  Letter triples are
     counted in all documents.  For the rest, about ``SAMPLE_DOCUMENTS`` of the labelled
-    ones are used, chosen by a hash.  Without both classes every score is the share of toxic rows.
+    ones are used, chosen by a hash, half of them toxic if there are as many.  Scores still go by
+    the share of toxic rows among all labels.  Without both classes every score is that share.
     """
-    known = documents.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
-    total = labels.where("toxic is not null").count()
-    below = int(min(1.0, SAMPLE_DOCUMENTS / max(1, total)) * (1 << 30))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < below).select("text", "toxic")
+    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    total = {r["toxic"]: r["count"] for r in labels.groupBy((F.col("toxic") > 0).cast("int").alias("toxic")).count().collect()}
+    below = [int(min(1.0, SAMPLE_DOCUMENTS / 2 / max(1, total.get(toxic, 0))) * (1 << 30)) for toxic in (0, 1)]
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.when(F.col("toxic") > 0, below[1]).otherwise(below[0])
+    sample = documents.select("doc_id", "text").join(F.broadcast(labels.where(drawn)), "doc_id")  # about SAMPLE_DOCUMENTS ids
+    sample = materialize(sample.select("text", "toxic"), "labelled-sample")
 
     def letters(batches):
         seen = Counter()
@@ -192,7 +197,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict:
     seen = F.col("bad") + F.col("good")
     surprise = F.col("bad") * F.log(F.col("bad") / (seen * share)) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / (seen * (1 - share)))).otherwise(0.0)
     marks = both.where("word <> '' and bad >= 5").select("word", odds.alias("odds"), (2 * surprise).alias("sure")).where("sure > 20 and odds > 1")
-    weights = {r["word"]: r["odds"] for r in marks.orderBy(F.desc("sure"), "word").limit(MARKER_WORDS).collect()}
+    weights = {r["word"]: r["odds"] for r in marks.orderBy("word").collect()}
 
     def features(batches):
         restorer = Restorer(triples)
@@ -201,7 +206,9 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict:
             yield pa.record_batch([pa.array(rows[:, 0]), pa.array(rows[:, 1]), batch["toxic"]], ["strongest", "several", "toxic"])
 
     groups = sample.mapInArrow(features, "strongest double, several double, toxic int").groupBy("strongest", "several").agg(F.count("*").alias("n"), F.sum((F.col("toxic") > 0).cast("int")).alias("bad")).toPandas()
-    return {"triples": triples, "weights": weights, "curve": logistic(groups).tolist()}
+    curve = logistic(groups)
+    curve[0] += math.log(total[1] / total[0]) - math.log(bad / good)
+    return {"triples": triples, "weights": weights, "curve": curve.tolist()}
 
 
 def signals(words: set[str], weights: dict[str, float]) -> tuple[float, float]:
