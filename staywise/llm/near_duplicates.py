@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.llm.components import components
@@ -109,8 +109,9 @@ def triples(sketch: str) -> F.Column:
 
 def linked(source: DataFrame, classes: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that join all classes which similar pairs join."""
-    lists = members.groupBy("key").agg(F.count("*").alias("members"), F.min("class_id").alias("least")).where("members > 1")
-    members = materialize(members.join(lists, "key"), "shared-lists")
+    listed = Window.partitionBy("key")
+    members = members.withColumns({"members": F.count("*").over(listed), "least": F.min("class_id").over(listed)})
+    members = materialize(members.where("members > 1"), "shared-lists")
     short = members.where(F.col("members") <= SHORT_LIST).select("key", "class_id")
     pairs = short.alias("x").join(short.alias("y"), "key").where("x.class_id < y.class_id").select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))
     stars = members.where((F.col("members") > SHORT_LIST) & (F.col("class_id") > F.col("least"))).select(F.col("least").alias("a"), F.col("class_id").alias("b"))
@@ -174,12 +175,12 @@ def rare_pairs(texts: DataFrame, words: int, percent: int) -> DataFrame:
                         ["key", "class_id", "component", "size", "reach"],
                     )
 
-    lists = materialize(texts.mapInArrow(early, "key long, class_id long, component long, size long, reach long"), "rare-lists")
-    mixed_lists = lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = lists.join(mixed_lists, "key")
+    lists, listed = texts.mapInArrow(early, "key long, class_id long, component long, size long, reach long"), Window.partitionBy("key")
+    rest = lists.withColumns({"low": F.min("component").over(listed), "high": F.max("component").over(listed)}).where("low < high")
+    rest = materialize(rest.drop("low", "high"), "mixed-lists")
     sizes = rest.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
-    rest = materialize(rest.select("key", "class_id", "component", "size", "reach").join(largest, "key"), "rare-shared")
+    rest = materialize(rest.join(largest, "key"), "rare-shared")
     strays = rest.where("component <> largest")
     pairs = strays.alias("x").join(rest.alias("y"), "key").where("x.component <> y.component and x.size <= y.reach and y.size <= x.reach")
     return pairs.select(F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")).distinct()
