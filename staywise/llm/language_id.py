@@ -130,16 +130,18 @@ def with_language(documents: DataFrame, languages: list[str], trees: list[Tree],
     """Add ``lang_pred`` and ``score``, the language's probability by code lengths alone.
 
     The result is ``und`` with score 0 for a null text, one without a letter, and
-    where no language was learned.  Ties go to the first language by name.
+    where no language was learned.  Ties go to the first language by name.  Columns of
+    the added names are replaced; all others are kept, whatever they are called.
     """
     kept = documents.drop("lang_pred", "score")
     names = list(kept.columns)
+    letters = "_".join(["has_letter", *names])  # no column can have this name
 
     def predict(batches):
         for batch in batches:
             best, score = [], []
             for start, stop in slices(batch, text):
-                readable = batch["text_has_letter"].slice(start, stop - start).to_pylist()
+                readable = batch[letters].slice(start, stop - start).to_pylist()
                 lengths = code_lengths([t if r else b"" for t, r in zip(texts_of(batch, text, start, stop), readable)], trees)
                 for total, known in zip(lengths, readable):
                     if not known or not languages:
@@ -153,7 +155,7 @@ def with_language(documents: DataFrame, languages: list[str], trees: list[Tree],
             yield pa.record_batch([*columns, pa.array(best, pa.string()), pa.array(score, pa.float64())], [*names, "lang_pred", "score"])
 
     schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return kept.withColumn("text_has_letter", has_letter(F.col(text))).mapInArrow(predict, schema)
+    return kept.withColumn(letters, has_letter(F.col(text))).mapInArrow(predict, schema)
 
 
 def code_lengths(texts: list[bytes], trees: list[Tree]) -> np.ndarray:

@@ -24,6 +24,9 @@ from staywise.workspace import materialize
 SAMPLE_DOCUMENTS = 20_000
 MEASURES = 9
 
+#: Columns that ``with_quality`` adds.
+ADDED = ("host_quality", "path_quality", "quality_score")
+
 
 def measures(text: str | None) -> list[float]:
     """Size, letters, case, digits, signs, word length, repeated words and lines."""
@@ -69,33 +72,35 @@ def fit(documents: DataFrame, labels: DataFrame) -> np.ndarray:
 
 
 def with_quality(documents: DataFrame, weights: np.ndarray, host: str, path: str) -> DataFrame:
-    """Add ``host_quality, path_quality`` and ``quality_score``, all from 0 to 1.
+    """Add ``host_quality, path_quality`` and ``quality_score``, all from 0 to 1, and leave out the text.
 
-    A null host or path is a group of its own; a null text counts as empty.
+    A null host or path is a group of its own; a null text counts as empty.  Columns
+    of the added names are replaced; all others are kept, whatever they are called.
     """
-    kept = documents.drop("evidence")
+    own = documents.drop(*ADDED)
+    rows = own.select(F.col(host).alias("of_host"), F.col(path).alias("of_path"), F.struct(*[c for c in own.columns if c != "text"]).alias("row"), "text")
 
     def weigh(batches):
         for batch in batches:
             odds = np.array([measures(t.as_py()) for t in batch["text"]]).reshape(-1, MEASURES) @ weights
-            yield pa.record_batch([*(batch[n] for n in names), pa.array(1 / (1 + np.exp(-np.clip(odds, -8, 8))))], [*names, "evidence"])
+            yield pa.record_batch([*batch.columns[:3], pa.array(1 / (1 + np.exp(-np.clip(odds, -8, 8))))], ["of_host", "of_path", "row", "evidence"])
 
-    names = list(kept.columns)
-    scored = kept.mapInArrow(weigh, StructType([*kept.schema.fields, StructField("evidence", DoubleType())]))
-    scored = materialize(scored.drop("text"), "quality-evidence")
-    paths = scored.groupBy(F.col(host).alias("of_host"), F.col(path).alias("of_path")).agg(F.count("*").alias("n"), F.sum("evidence").alias("good"), F.sum(F.col("evidence") * F.col("evidence")).alias("squares"))
+    scored = rows.mapInArrow(weigh, StructType([*rows.schema.fields[:3], StructField("evidence", DoubleType())]))
+    scored = materialize(scored, "quality-evidence")
+    paths = scored.groupBy("of_host", "of_path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good"), F.sum(F.col("evidence") * F.col("evidence")).alias("squares"))
     paths = materialize(paths, "path-evidence")
     hosts = paths.groupBy("of_host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"), F.sum("squares").alias("host_squares"))
     overall, host_strength = prior(hosts, "host_n", "host_good", "host_squares")
     _, path_strength = prior(paths, "n", "good", "squares")
     hosts = hosts.withColumn("host_quality", (F.col("host_good") + host_strength * overall) / (F.col("host_n") + host_strength))
-    groups = paths.join(hosts.select(F.col("of_host").alias("host_name"), "host_quality"), F.col("of_host").eqNullSafe(F.col("host_name"))).drop("host_name", "squares")
-    joined = scored.join(groups, F.col(host).eqNullSafe(F.col("of_host")) & F.col(path).eqNullSafe(F.col("of_path")))
+    groups = paths.join(hosts.select(F.col("of_host").alias("host_name"), "host_quality"), F.col("of_host").eqNullSafe(F.col("host_name")))
+    groups = groups.select("host_name", F.col("of_path").alias("path_name"), "n", "good", "host_quality")
+    joined = scored.join(groups, F.col("of_host").eqNullSafe(F.col("host_name")) & F.col("of_path").eqNullSafe(F.col("path_name")))
     others = (F.col("good") - F.col("evidence") + path_strength * F.col("host_quality")) / (F.col("n") - 1 + path_strength)
     logit = lambda p: F.log(p / (1 - p))
     odds = logit(F.col("evidence")) + logit(others) - logit(F.lit(overall))
     out = joined.withColumns({"path_quality": (F.col("good") + path_strength * F.col("host_quality")) / (F.col("n") + path_strength), "quality_score": 1 / (1 + F.exp(-odds))})
-    return out.drop("of_host", "of_path", "n", "good", "evidence")
+    return out.select("row.*", *ADDED)
 
 
 def prior(groups: DataFrame, n: str, good: str, squares: str) -> tuple[float, float]:

@@ -17,6 +17,9 @@ from staywise.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Columns that a mix adds.
+ADDED = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
+
 #: Documents rounded together, relative error of a source's words at which Newton stops, and most steps.
 ROUNDED_TOGETHER, TOLERANCE, STEPS = 256, 1e-9, 60
 
@@ -33,9 +36,11 @@ def with_copies(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     ``share`` times all words; what a source can't take within ``limit`` copies of
     each document goes to the others by weight.  Rows that agree in ``doc_id``,
     source and size get the same number of copies.  A text without words has
-    size 0 and stays once.  No rows give no rows.
+    size 0 and stays once.  No rows give no rows.  Columns of the added names are
+    replaced; all others are kept, whatever they are called.
     """
-    sized = documents.withColumns({"mix_size": word_count(F.col("text"))})
+    own = documents.drop(*ADDED)
+    sized = own.select("source", "doc_id", word_count(F.col("text")).alias("mix_size"), F.struct(*own.columns).alias("row"))
     units = materialize(
         sized.groupBy(F.col("source").alias("unit_source"), F.col("doc_id").alias("unit_id"), F.col("mix_size").alias("unit_size")).agg(F.count("*").alias("rows")),
         "mix-units",
@@ -46,7 +51,7 @@ def with_copies(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     solved = multipliers(sizes, sources, limit)
     copies = rounded(units, solved, limit)
     same = F.col("source").eqNullSafe(F.col("unit_source")) & F.col("doc_id").eqNullSafe(F.col("unit_id")) & (F.col("mix_size") == F.col("unit_size"))
-    return sized.join(copies, same).drop("unit_source", "unit_id", "unit_size")
+    return sized.join(copies, same).select("row.*", *ADDED)
 
 
 def targets(sizes: DataFrame, weights: tuple[float, ...], share: float, limit: int) -> DataFrame:
@@ -157,5 +162,6 @@ def rounded(units: DataFrame, solved: DataFrame, limit: int) -> DataFrame:
 
 def mixed(documents: DataFrame, **settings) -> DataFrame:
     """The mix itself: every document as many times as it is taken, with its own columns."""
-    taken = with_copies(documents, **settings).where("mix_copies > 0")
-    return taken.withColumn("mix_copies", F.explode(F.expr("sequence(1, mix_copies)"))).select(documents.columns)
+    rows = documents.select("doc_id", "source", "text", F.struct(*documents.columns).alias("row"))
+    taken = with_copies(rows, **settings).where("mix_copies > 0")
+    return taken.select("row", F.explode(F.expr("sequence(1, mix_copies)"))).select("row.*")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -127,21 +128,16 @@ class PieceEncoder:
         if len(self.known) + len(missing) > REMEMBERED_PIECES:
             self.older, self.known = self.known, {}
             missing = set().union(*pieces)
-        whole, ended = [], []
-        for piece in missing:
-            ids = self.older.get(piece)
-            if ids is not None:
-                self.known[piece] = ids
-                continue
-            word = piece.rstrip(ENDING)
-            if word and word != piece and word[-1:].isalpha() and b"<|" not in piece:
-                ended.append((piece, word, piece[len(word) :]))
-            else:
-                whole.append(piece)
-        parts = {part for _, *both in ended for part in both}.difference(self.known, whole)
-        whole.extend(parts)
+        if self.older:
+            again = missing.intersection(self.older)
+            self.known.update((piece, self.older[piece]) for piece in again)
+            missing -= again
+        words = [(piece, piece.rstrip(ENDING)) for piece in missing]
+        ended = [(piece, word, piece[len(word) :]) for piece, word in words if len(word) < len(piece) and word[-1:].isalpha() and b"<|" not in piece]
+        whole = missing.difference([piece for piece, *_ in ended])
+        whole.update(part for _, *both in ended for part in both if part not in self.known)
         for piece, encoding in zip(whole, self.tokenizer.encode_batch_fast([p.decode() for p in whole], add_special_tokens=False)):
-            self.known[piece] = np.array(encoding.ids, dtype="<i4").tobytes()
+            self.known[piece] = array("i", encoding.ids).tobytes()
         for piece, word, ending in ended:
             self.known[piece] = self.known[word] + self.known[ending]
         return [b"".join(map(self.known.__getitem__, line)) for line in pieces]

@@ -5,6 +5,8 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from staywise.llm import language_id, queries, site_quality, source_mix, toxicity
 from tests.llm.conftest import ODD
@@ -102,3 +104,25 @@ def test_pipeline_stages_take_odd_rows(spark, documents, tmp_path, keep):
         docs = spark.read.parquet(str(tmp_path / str(i)))
         assert i == len(corpus_pipeline.STAGES) - 1 or docs.columns == columns
     assert (docs.count() > 0) == (keep == "true")
+
+
+@pytest.mark.parametrize("name", ["text_has_letter", "n", "good", "evidence", "of_host", "unit_size", "unit_source", "row", "mix_size"])
+def test_columns_of_any_name_are_kept(spark, documents, name):
+    rows = documents([(1, "one two", "en", "a", 5), (2, "three four five", "fr", "b", 6)]).withColumn(name, F.col("n_chars"))
+    found = {
+        "language": language_id.with_language(rows, *language_id.fit(rows)),
+        "quality": site_quality.with_quality(rows, np.zeros(site_quality.MEASURES), "source", "lang"),
+        "mix": source_mix.mixed(rows, share=1.0, weights=(1, 1)),
+    }
+    if name not in source_mix.ADDED:
+        found["copies"] = source_mix.with_copies(rows)
+    for label, df in found.items():
+        assert df.columns.count(name) == 1, label
+        assert {tuple(r) for r in df.select("doc_id", name).collect()} <= {(1, 5), (2, 6)}, label
+
+
+def test_added_columns_are_replaced(documents):
+    rows = documents([(1, "one two", "en", "a", 5)]).withColumns({c: F.lit(-9) for c in (*source_mix.ADDED, *site_quality.ADDED, "lang_pred", "score")})
+    for df in (source_mix.with_copies(rows), site_quality.with_quality(rows, np.zeros(site_quality.MEASURES), "source", "lang"), language_id.with_language(rows, *language_id.fit(rows))):
+        assert len(set(df.columns)) == len(df.columns)
+    assert source_mix.with_copies(rows).first()["mix_target"] == 3
