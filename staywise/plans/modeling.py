@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from staywise.operators import metrics as met
 from staywise.operators import model as mdl
 from staywise.operators import text as txt
+from staywise.operators.intervals import coefficient_intervals
 from staywise.operators.logistic import LogisticModel, fit_weighted_logistic, score_logistic
 from staywise.operators.features import FEATURE_COLUMNS, NUMERIC_FEATURES
 from staywise.plans.features import SPLIT_SEED, TRAIN_RATIO, build_job_features, feature_rows, job_features_from_folder, model_rows, write_feature_table
@@ -319,6 +320,12 @@ def run_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.coefficients(spark, model, list(NUMERIC_FEATURES))
 
 
+def run_coefficient_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric model's coefficients with their margins of error."""
+    prepared, model = _numeric_model(spark, folder)
+    return coefficient_intervals(model, prepared.where(F.col("split") == "train"), "features", "retained", mdl.WEIGHT)
+
+
 def run_text_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Every coefficient of the full text model, the intercept first."""
     model = fit_on_train(prepare_model_input(_embedded(spark, folder)), feature_names())
