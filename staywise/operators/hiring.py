@@ -95,3 +95,23 @@ def score_by_terms(model: LogisticModel, rows: DataFrame, vectors: DataFrame, te
         own = terms.select(F.col("text").alias(column), f"{column}_term")
         rows, margin = rows.join(own, column, "left"), margin + F.coalesce(f"{column}_term", F.lit(0.0))
     return rows.withColumn("probability", 1 / (1 + F.exp(-margin))).drop(*[f"{c}_term" for c in text_cols])
+
+
+def hire_sources(eligible: DataFrame, companies: DataFrame) -> DataFrame:
+    """From which companies each company's hires came, and the share of them that stayed a year.
+
+    A hire is a job whose person came straight from another company: the previous job is
+    the one with the latest start month before its own, and the first listed of several.
+    Undated jobs take no part.  Hires are counted before they meet the company table.
+    """
+    jobs = eligible.select("id", F.posexplode("jobs").alias("pos", "job"))
+    dated = jobs.select(
+        "id", "pos", F.col("job.company_id").alias("company_id"), retained_label(F.col("job.duration")).alias(LABEL), month_number(F.col("job.start_date")).alias("start")
+    ).where("start is not null")
+    earlier = Window.partitionBy("id").orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
+    previous = F.max_by("company_id", F.struct("start", -F.col("pos"))).over(earlier)
+    hires = dated.withColumn("previous_company_id", previous).where("company_id <> previous_company_id")
+    counts = hires.groupBy("company_id", "previous_company_id").agg(F.count("*").alias("hires"), F.sum(F.col(LABEL).cast("long")).alias("retained_hires"))
+    names = companies.select("company_id", "name")
+    out = counts.join(names, "company_id", "left").join(names.select(F.col("company_id").alias("previous_company_id"), F.col("name").alias("previous_name")), "previous_company_id", "left")
+    return out.select("company_id", "previous_company_id", "name", "previous_name", "hires", "retained_hires", (F.col("retained_hires") / F.col("hires")).alias("share"))

@@ -66,3 +66,36 @@ banded AS (
 SELECT factor, CAST(band AS INTEGER) AS band, min(value) AS min_value, max(value) AS max_value, count(*) AS jobs,
        CAST(sum(retained) AS BIGINT) AS retained_jobs, sum(retained) / count(*) AS share
 FROM banded GROUP BY factor, band"""
+
+
+MATCH_EMPLOYER_NAMES_SQL = "WITH " + CAREER_CTES + f""",
+companies_now AS ({READ_COMPANIES_SQL}),
+typed AS (
+  SELECT job.subtitle AS subtitle, count(*) AS jobs FROM (SELECT unnest(experience) AS job FROM latest)
+  WHERE job.company_id IS NULL AND job.subtitle IS NOT NULL GROUP BY 1
+),
+employers AS (SELECT *, trim(regexp_replace(lower(split_part(subtitle, '·', 1)), '{_SPACE}+', ' ', 'g')) AS employer FROM typed),
+known AS (SELECT company_id, trim(regexp_replace(lower(name), '{_SPACE}+', ' ', 'g')) AS name FROM companies_now),
+compared AS (
+  SELECT subtitle, company_id, levenshtein(employer, name) AS distance FROM employers, known
+  WHERE employer <> '' AND name <> '' AND 10 * levenshtein(employer, name) <= greatest(length(employer), length(name))
+),
+nearest AS (SELECT *, rank() OVER (PARTITION BY subtitle ORDER BY distance) AS place FROM compared)
+SELECT subtitle, any_value(jobs) AS jobs, CASE WHEN count(company_id) = 1 THEN min(company_id) END AS company_id,
+       CAST(min(distance) AS INTEGER) AS distance, count(company_id) AS candidates
+FROM typed LEFT JOIN (SELECT * FROM nearest WHERE place = 1) USING (subtitle) GROUP BY subtitle"""
+
+HIRE_SOURCES_SQL = "WITH " + CAREER_CTES + f""",
+companies_now AS ({READ_COMPANIES_SQL}),
+dated AS (
+  SELECT j.id, j.pos, r.retained, j.job.company_id AS company_id, {_MONTH.format(t='j.job.start_date')} AS start
+  FROM jobs j JOIN feature_rows r USING (id, pos)
+),
+moves AS (
+  SELECT a.company_id, a.retained, b.company_id AS previous_company_id, row_number() OVER (PARTITION BY a.id, a.pos ORDER BY b.start DESC, b.pos) AS place
+  FROM dated a JOIN dated b ON a.id = b.id AND b.start < a.start
+)
+SELECT m.company_id, previous_company_id, any_value(c.name) AS name, any_value(p.name) AS previous_name, count(*) AS hires,
+       CAST(sum(retained) AS BIGINT) AS retained_hires, sum(retained) / count(*) AS share
+FROM moves m LEFT JOIN companies_now c ON c.company_id = m.company_id LEFT JOIN companies_now p ON p.company_id = previous_company_id
+WHERE place = 1 AND m.company_id <> previous_company_id GROUP BY 1, 2"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from staywise.operators import insights as ins
 from staywise.operators.careers import CAREER_JOB_FIELDS, careers, eligible_profiles
+from staywise.operators.employer_names import match_employer_names
+from staywise.operators.hiring import hire_sources
 from staywise.plans.features import feature_rows
 from staywise.sources.tables import TableFolder
 
@@ -45,3 +47,16 @@ def run_retention_insights(spark: SparkSession, folder: str) -> DataFrame:
     means = ("mean_graduation_rate", "mean_avg_cost_after_aid")
     rows = feature_rows(spark, folder).withColumns({c: F.round(c, 8) for c in means})
     return ins.retention_by_band(rows, ("recommendations_count", *means))
+
+
+def run_match_employer_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Employer texts of jobs without a company id, with the company that they mean."""
+    tables = TableFolder(spark, folder)
+    return match_employer_names(careers(tables.profile_snapshots(), ("subtitle", "company_id")), tables.companies())
+
+
+def run_hire_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Former employers of each company's hires, with the share that stayed a year."""
+    tables = TableFolder(spark, folder)
+    people = eligible_profiles(careers(tables.profile_snapshots(), ("company_id", "duration", "start_date")))
+    return hire_sources(people, tables.companies())

@@ -17,6 +17,8 @@ CASES = {
     "chronological_prior_tenure": (jobs.run_chronological_prior_tenure, sql.CHRONOLOGICAL_PRIOR_TENURE_SQL),
     "tenure_survival": (jobs.run_tenure_survival, sql.TENURE_SURVIVAL_SQL),
     "retention_insights": (jobs.run_retention_insights, sql.RETENTION_INSIGHTS_SQL),
+    "match_employer_names": (jobs.run_match_employer_names, sql.MATCH_EMPLOYER_NAMES_SQL),
+    "hire_sources": (jobs.run_hire_sources, sql.HIRE_SOURCES_SQL),
 }
 
 
