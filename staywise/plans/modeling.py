@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from staywise.operators import metrics as met
 from staywise.operators import model as mdl
 from staywise.operators import text as txt
-from staywise.operators.intervals import coefficient_intervals
+from staywise.operators.intervals import coefficient_intervals, metric_intervals
 from staywise.operators.logistic import LogisticModel, fit_weighted_logistic, score_logistic
 from staywise.operators.features import FEATURE_COLUMNS, NUMERIC_FEATURES
 from staywise.plans.features import SPLIT_SEED, TRAIN_RATIO, build_job_features, feature_rows, job_features_from_folder, model_rows, write_feature_table
@@ -326,6 +326,14 @@ def run_coefficient_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return coefficient_intervals(model, prepared.where(F.col("split") == "train"), "features", "retained", mdl.WEIGHT)
 
 
+def run_metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The full model's held-out metrics, and how far they could differ by chance."""
+    model, metrics, prepared = build_train_and_evaluate(spark, _embedded(spark, folder))
+    found = metrics.select("auc", "precision", "recall", "f1", "accuracy").first().asDict()
+    test = score_rows(model, prepared.where(F.col("split") == "test")).select("id", "retained", "probability")
+    return metric_intervals(materialize(test, "scored-test"), found)
+
+
 def run_text_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Every coefficient of the full text model, the intercept first."""
     model = fit_on_train(prepare_model_input(_embedded(spark, folder)), feature_names())
