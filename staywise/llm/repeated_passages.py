@@ -15,7 +15,7 @@ Equal windows have equal anchors.  So the corpus is split by anchors, not by doc
 
 from __future__ import annotations
 
-from itertools import compress
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,14 @@ from staywise.llm.word_hashes import hashed, rolling, slices, texts_of
 #: Words of an anchor, and words indexed together (more if one anchor has more).
 ANCHOR_WORDS, SHARD_WORDS = 5, 500_000
 
+#: Bytes of distinct stretches that a task remembers at a time.
+HELD_BYTES = 1 << 24
 
-def without_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
+#: What a remembered stretch takes besides its words.
+ENTRY_BYTES = 400
+
+
+def without_repeats(documents: DataFrame, length: int = 20, held_bytes: int = HELD_BYTES) -> DataFrame:
     """Add ``n_words, n_removed`` and ``kept_text`` to documents.
 
     ``kept_text`` joins the words that stay by one space; words are runs without
@@ -48,7 +54,7 @@ def without_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
     wanted = shared.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("anchors"))
     stretches = source.join(wanted, ["doc_id", "text_key"])  # with all columns, so that both joins read one shuffle
     schema = "anchor long, doc_id long, text_key long, start int, windows int, words binary"
-    sharded = stretches.mapInArrow(cut_out(length), schema).repartition("anchor").sortWithinPartitions("anchor")
+    sharded = stretches.mapInArrow(cut_out(length, held_bytes), schema).repartition("anchor").sortWithinPartitions("anchor")
     repeated = sharded.mapInArrow(search(length), "doc_id long, text_key long, start int, windows int")
     runs = repeated.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("repeated_runs"))
     rows = source.join(runs, ["doc_id", "text_key"], "left")
@@ -105,14 +111,16 @@ def anchored(length: int):
     return anchors
 
 
-def cut_out(length: int):
+def cut_out(length: int, held_bytes: int):
     """The words of the stretches around shared anchors, as 32-bit hashes.
 
-    Of equal stretches in a task only the earliest keeps its words.
+    Of equal stretches that a task remembers only the earliest keeps its words.  Once
+    they take ``held_bytes`` it passes them on and starts anew; the search settles the rest.
     """
 
     def cut(batches):
         earliest: dict[tuple, tuple] = {}
+        held = 0
         for batch in batches:
             known = []
             for first, stop in slices(batch, "text"):
@@ -126,6 +134,7 @@ def cut_out(length: int):
                         key = (x["anchor"], words[begin : begin + x["windows"] + length - 1].tobytes())
                         place = (own[0], x["start"], own[1], x["windows"])
                         other = earliest.get(key)
+                        held += len(key[1]) + ENTRY_BYTES if other is None else 0
                         if other is None or place[:2] < other[:2]:
                             earliest[key], place = place, other
                         if place is not None:
@@ -135,13 +144,22 @@ def cut_out(length: int):
                                 known.append((x["anchor"], place[0], place[2], place[1], place[3], None))
             if known:
                 yield stretch_rows(known)
-        rows = [(key[0], place[0], place[2], place[1], place[3], key[1]) for key, place in earliest.items()]
-        for i in range(0, len(rows), 10_000):
-            yield stretch_rows(rows[i : i + 10_000])
+            if held > held_bytes:
+                yield from remembered(earliest)
+                earliest.clear()
+                held = 0
+        yield from remembered(earliest)
 
     return cut
 
 
+def remembered(earliest: dict[tuple, tuple]):
+    """Rows of the distinct stretches with their words."""
+    places = iter(earliest.items())
+    while rows := [(key[0], place[0], place[2], place[1], place[3], key[1]) for key, place in islice(places, 10_000)]:
+        yield stretch_rows(rows)
+
+
 def stretch_rows(rows: list[tuple]) -> pa.RecordBatch:
     kinds = {"anchor": pa.int64(), "doc_id": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "windows": pa.int32(), "words": pa.binary()}
     return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds.values())], list(kinds))

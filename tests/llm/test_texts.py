@@ -71,7 +71,8 @@ def test_near_duplicates_of_odd_and_no_rows(documents):
     assert near_duplicates.near_duplicates(documents(ODD).where("false")).count() == 0
 
 
-def test_repeated_passages_match_a_scan(documents):
+@pytest.mark.parametrize("held_bytes", [repeated_passages.HELD_BYTES, 1])
+def test_repeated_passages_match_a_scan(spark, documents, held_bytes):
     texts, shared = sentences(30, 70, seed=7), sentences(3, 40, seed=8)
     rows = [(i * 3, t + " " + shared[i % 3] + " " + t[: 90 + i]) for i, t in enumerate(texts)]
     rows += [(500, rows[4][1]), (501, "go " * 45), (502, " ".join(shared[0].split()[:19])), (503, " ".join(shared[0].split()[:20]))]
@@ -84,8 +85,14 @@ def test_repeated_passages_match_a_scan(documents):
             gone[at : at + 20] |= window in seen
             seen.add(window)
         want[i] = (len(words), int(gone.sum()), " ".join(w for w, g in zip(words, gone) if not g))
-    found = repeated_passages.without_repeats(documents(rows).repartition(5))
-    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found.collect()} == want
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 3)
+    try:
+        found = repeated_passages.without_repeats(documents(rows).repartition(2), held_bytes=held_bytes).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == want
 
 
 def test_repeated_passages_keep_odd_rows(documents):
