@@ -32,6 +32,9 @@ ANCHOR_WORDS, SHARD_WORDS = 5, 500_000
 #: Bytes of distinct stretches that a task remembers at a time.
 HELD_BYTES = 1 << 24
 
+#: Bytes of text hashed at a time; the arrays for it take many times as much.
+TEXT_BYTES = 1 << 19
+
 #: What a remembered stretch takes besides its words.
 ENTRY_BYTES = 400
 
@@ -86,7 +89,7 @@ def anchored(length: int):
 
     def anchors(batches):
         for batch in batches:
-            for first, stop in slices(batch, "text"):
+            for first, stop in slices(batch, "text", TEXT_BYTES):
                 words, ends = hashed(texts_of(batch, "text", first, stop))
                 if len(words) < length:
                     continue
@@ -123,7 +126,7 @@ def cut_out(length: int, held_bytes: int):
         held = 0
         for batch in batches:
             known = []
-            for first, stop in slices(batch, "text"):
+            for first, stop in slices(batch, "text", TEXT_BYTES):
                 words, ends = hashed(texts_of(batch, "text", first, stop))
                 words = words.astype(np.uint32)
                 at = np.concatenate([[0], ends[:-1]])

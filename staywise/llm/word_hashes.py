@@ -11,8 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text hashed at a time; the arrays for it take about 40 times as much.
-SLICE_BYTES = 1 << 19
+#: Bytes of text hashed at a time.
+SLICE_BYTES = 1 << 21
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -56,14 +56,14 @@ def hashed(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return rolling(BYTE_VALUES[data], starts, ends), np.searchsorted(starts, np.cumsum(lengths + 1))
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about ``SLICE_BYTES`` of text, one row at least."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with about ``size`` bytes of text, one row at least."""
     offsets = batch[column].cast(pa.large_binary()).buffers()[1]
     shift = batch[column].cast(pa.large_binary()).offset
     ends = np.frombuffer(offsets, dtype=np.int64)[shift : shift + batch.num_rows + 1]
     start = 0
     while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, side="right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, side="right")) - 1)
         stop = min(stop, batch.num_rows)
         yield start, stop
         start = stop
