@@ -27,12 +27,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from staywise.llm.word_hashes import slices
 
-#: Words in the automaton, and documents that they are picked from, at most about.
-LEXICON_WORDS, SAMPLE_DOCUMENTS = 32_768, 20_000
+#: Words in the automaton.
+LEXICON_WORDS = 32_768
 
 #: The pieces that a text falls into before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Before a space after anything but white space a new piece always begins.
+NEW_PIECE = r"(?= )(?<=[^\s\x1c-\x1f\x85\p{Z}])"
+
 
 class Vocabulary:
     """Ids, merges and special tokens of a byte-level ``tokenizers`` file."""
@@ -107,26 +110,29 @@ def vocabulary(tokenizer_json: str) -> Vocabulary:
     return Vocabulary(tokenizer_json)
 
 
-def frequent_words(documents: DataFrame, tokenizer_json: str, text: str = "text") -> list[bytes]:
-    """The commonest pieces of about ``SAMPLE_DOCUMENTS``, picked by a hash of their text.
+def piece_counts(documents: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
+    """``word, n``: how often each piece occurs in all texts, in UTF-8.
 
-    Each task proposes its own commonest ones.
+    Texts are cut at spaces first, so that each different part is split into pieces once.
     """
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
-    drawn = F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30))
 
-    def count(batches):
-        split, seen = vocabulary(tokenizer_json).split, Counter()
+    def split(batches):
+        known = vocabulary(tokenizer_json)
         for batch in batches:
-            for value in batch["text"]:
-                seen.update(split(value.as_py() or ""))
-            if len(seen) > 20 * LEXICON_WORDS:
-                seen = Counter({w: n for w, n in seen.items() if n > 1})
-        top = [(w.encode(), n) for w, n in seen.most_common(LEXICON_WORDS) if n > 1]
-        yield pa.record_batch([pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
-
-    counted = documents.where(drawn).select(F.col(text).alias("text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counted.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).select("word").collect()]
+            counts = Counter()
+            for part, n in zip(batch["part"].to_pylist(), batch["count"].to_pylist()):
+                for piece in known.split(part):
+                    counts[piece] += n
+            yield pa.record_batch([pa.array([w.encode() for w in counts], pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+
+    parts = documents.select(F.explode(F.split(text, NEW_PIECE)).alias("part")).groupBy("part").count()
+    return parts.mapInArrow(split, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(documents: DataFrame, tokenizer_json: str, text: str = "text") -> list[bytes]:
+    """The commonest pieces of all texts."""
+    counted = piece_counts(documents, tokenizer_json, text).orderBy(F.desc("n"), "word")
+    return [bytes(r["word"]) for r in counted.limit(LEXICON_WORDS).select("word").collect()]
 
 
 def compile_automaton(words: list[bytes], known: Vocabulary) -> dict[str, np.ndarray]:

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -134,3 +135,20 @@ def test_token_files_hold_the_library_ids_in_order(spark, documents, tmp_path):
         start += len(ids)
     sums = token_files.with_checksums(token_files.read_token_files(spark, path)).where("doc_id = 2").first()
     assert sums.ids_crc32 == zlib.crc32(np.array([1], "<u4").tobytes())
+
+
+def test_the_automaton_holds_the_commonest_pieces_of_all_texts(spark):
+    content = tokenizer_file("byte_bpe_50k.json")
+    rows = spark.range(40_000, numPartitions=4).selectExpr("cast(id % 20000 + 10000 as string) as text")
+    assert set(byte_bpe.frequent_words(rows, content)) == {str(i).encode() for i in range(10_000, 30_000)}
+
+
+def test_pieces_are_counted_as_texts_are_split(documents):
+    """Random texts made up for the test."""
+    draw = random.Random(5)
+    letters = ["a", "é", "1", ".", "'s", " ", " ", " ", "\n", "\x1c", "\x85", "\u3000", "\0", "<|endoftext|>"]
+    texts = ["".join(draw.choice(letters) for _ in range(draw.randrange(12))) for _ in range(5000)]
+    content = tokenizer_file("byte_bpe_50k.json")
+    want = Counter(p.encode() for text in texts for p in byte_bpe.vocabulary(content).split(text) if p)
+    rows = documents([*enumerate(texts), (-1, None)])
+    assert {bytes(r.word): r.n for r in byte_bpe.piece_counts(rows, content).where("word <> X''").collect()} == want
