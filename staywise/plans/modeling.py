@@ -82,10 +82,19 @@ def build_embedded_features(
     Blank texts should be filtered first (see ``model_rows``); embedding is
     cheap per distinct text, and filtering first keeps unused texts out.
     """
-    vectors = txt.text_vectors(rows, word_vectors, lemmas, text_cols, dim, oov)
-    # Size check for the broadcast of pooled vectors: count at most limit + 1 texts.
-    texts = txt.text_documents(rows, text_cols).limit(txt.MAX_BROADCAST_TEXTS + 1).count()
-    joined = txt.attach_text_vectors(rows, vectors, text_cols, dim, distinct_texts=texts)
+    # Count at most limit + 1 texts a column; those with few texts share what may be broadcast.
+    texts = {c: txt.text_documents(rows, (c,)).limit(txt.MAX_BROADCAST_TEXTS + 1).count() for c in text_cols}
+    small, total = [], 0
+    for c in sorted(texts, key=texts.__getitem__):
+        if total + texts[c] <= txt.MAX_BROADCAST_TEXTS:
+            small.append(c)
+            total += texts[c]
+    # Columns with many texts go first: their joins shuffle the rows, which are narrow until a vector is attached.
+    joined = rows
+    for c in (c for c in text_cols if c not in small):
+        joined = txt.attach_text_vectors(joined, txt.text_vectors(rows, word_vectors, lemmas, (c,), dim, oov), (c,), dim)
+    if small:
+        joined = txt.attach_text_vectors(joined, txt.text_vectors(rows, word_vectors, lemmas, small, dim, oov), small, dim, distinct_texts=total)
     out = joined.withColumn(output_col, txt.feature_array(text_cols, numeric_cols))
     return out.drop(*[f"{c}_vec" for c in text_cols])
 

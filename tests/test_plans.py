@@ -4,9 +4,13 @@ import contextlib
 import io
 import re
 
+import pytest
+
+from staywise.operators import text as txt
 from staywise.plans import features as pf
 from staywise.plans import modeling as pm
 from staywise.sources.tables import TableFolder
+from staywise.workspace import materialize
 
 
 def _executed(df) -> str:
@@ -36,3 +40,23 @@ def test_feature_rows_prune_nested_fields_and_shuffle_once(spark, sf001):
 def test_embedding_plan_has_no_row_python_udf(spark, sf001):
     plan = _executed(pm.run_embed_features(spark, sf001))
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_rows_stay_narrow_when_one_text_column_has_many_texts(spark, sf001, monkeypatch):
+    t = TableFolder(spark, sf001)
+    rows = materialize(pm.model_rows(pf.job_features_from_folder(spark, sf001)), "rows")
+    want = pm.build_embedded_features(rows, t.word_vectors(), t.lemmas()).select("id", "pos", "features")
+    titles, employers = (rows.select(c).distinct().count() for c in pm.TEXT_COLUMNS)
+    monkeypatch.setattr(txt, "MAX_BROADCAST_TEXTS", min(titles, employers))
+    assert titles != employers
+    embedded = pm.build_embedded_features(rows, t.word_vectors(), t.lemmas()).select("id", "pos", "features")
+    few = "title" if titles < employers else "subtitle"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        plan = _executed(embedded)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(rf"Arguments: hashpartitioning\({few}#", plan), plan
+    found, expected = ({(r.id, r.pos): r.features for r in df.collect()} for df in (embedded, want))
+    assert found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(expected[k], rel=1e-9, abs=1e-9) for k in expected)
