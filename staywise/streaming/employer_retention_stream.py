@@ -1,22 +1,17 @@
 """Keep each employer's share of jobs kept a year current while profile snapshots arrive.
 
-The stream's state holds, for every person, the time of their latest snapshot and what it
-adds to each employer.  A later snapshot takes that back and adds its own jobs; an
-earlier or repeated one changes nothing.  Each micro-batch writes these changes, summed by
-employer, and the current figures are the sum over all batches.  So the order and the
-batches in which snapshots arrive make no difference, and a batch costs only as much as
-the people in it.
+The stream's state holds, for every person, what their latest snapshot adds to each
+employer.  A later snapshot takes its place; an earlier or repeated one changes nothing.
+Each micro-batch writes the people it brought, and the current figures come from the latest
+row of every person.  So the order and the batches in which snapshots arrive make no
+difference, and a batch costs only as much as the people in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staywise.functions.duration import retained_label
 from staywise.sources.schemas import PROFILE_SCHEMA
@@ -24,12 +19,11 @@ from staywise.sources.tables import TableFolder, streamed_path
 from staywise.streaming.commits import committed, once
 from staywise.workspace import scratch_path
 
-CHANGES = "company_id long, people long, jobs long, retained_jobs long"
-STATE = "seen long, companies array<long>, jobs array<long>, kept array<long>"
+PEOPLE = "id string, seen long, employers array<struct<company_id: long, jobs: long, retained_jobs: long>>"
 
 
 def contributions(snapshots: DataFrame) -> DataFrame:
-    """``id, seen, companies, jobs, kept``: what each snapshot adds to the employers it lists.
+    """``id, seen, employers``: the jobs that each snapshot adds to the employers it lists.
 
     Profiles without jobs or without education add nothing, but still replace earlier ones.
     """
@@ -38,26 +32,17 @@ def contributions(snapshots: DataFrame) -> DataFrame:
     entries = F.transform(listed, lambda job: F.struct(job["company_id"].alias("company_id"), retained_label(job["duration"]).alias("kept")))
     rows = snapshots.where("id is not null and timestamp is not null").select("id", F.unix_micros("timestamp").alias("seen"), entries.alias("entries"))
 
-    def times(condition) -> Column:
-        return F.transform("companies", lambda company: F.size(F.filter("entries", lambda e: condition(e, company))).cast("long"))
+    def jobs(company: Column, kept: bool = False) -> Column:
+        return F.size(F.filter("entries", lambda e: (e["company_id"] == company) & ((e["kept"] == 1) if kept else F.lit(True)))).cast("long")
 
-    rows = rows.withColumn("companies", F.array_distinct(F.transform("entries", lambda e: e["company_id"])))
-    return rows.select("id", "seen", "companies", times(lambda e, c: e["company_id"] == c).alias("jobs"), times(lambda e, c: (e["company_id"] == c) & (e["kept"] == 1)).alias("kept"))
+    companies = F.array_distinct(F.transform("entries", lambda e: e["company_id"]))
+    employers = F.transform(companies, lambda c: F.struct(c.alias("company_id"), jobs(c).alias("jobs"), jobs(c, kept=True).alias("retained_jobs")))
+    return rows.select("id", "seen", employers.alias("employers"))
 
 
-def replaced(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take back what a person's earlier snapshot added, and add their latest one."""
-    before = state.get if state.exists else (None, [], [], [])
-    latest = before
-    for batch in batches:
-        row = batch.loc[batch["seen"].idxmax()]
-        if latest[0] is None or row["seen"] > latest[0]:
-            latest = (int(row["seen"]), *([int(x) for x in row[c]] for c in ("companies", "jobs", "kept")))
-    if latest is before:
-        return
-    state.update(latest)
-    changes = [(c, sign, sign * n, sign * k) for sign, (_, *columns) in ((-1, before), (1, latest)) for c, n, k in zip(*columns)]
-    yield pd.DataFrame(changes, columns=[c.split()[0] for c in CHANGES.split(", ")])
+def latest(people: DataFrame) -> DataFrame:
+    """The row of each person's latest snapshot."""
+    return people.groupBy("id").agg(F.max("seen").alias("seen"), F.max_by("employers", "seen").alias("employers"))
 
 
 def start_employer_retention_stream(spark: SparkSession, profiles: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
@@ -68,29 +53,25 @@ def start_employer_retention_stream(spark: SparkSession, profiles: str, output:
     reader = spark.readStream.schema(PROFILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    snapshots = contributions(reader.parquet(streamed_path(profiles)))
-    changes = snapshots.groupBy("id").applyInPandasWithState(replaced, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
+    people = latest(contributions(reader.parquet(streamed_path(profiles))))
 
     def write(batch: DataFrame, before: list, folder: str) -> bool:
-        summed(batch).where("people <> 0 or jobs <> 0 or retained_jobs <> 0").write.parquet(folder)
+        batch.write.parquet(folder)
         return True
 
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(once(output, checkpoint, write))
+    writer = people.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(once(output, checkpoint, write))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def summed(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("company_id").agg(*[F.sum(c).alias(c) for c in ("people", "jobs", "retained_jobs")])
-
-
 def read_current(spark: SparkSession, output: str, companies: DataFrame) -> DataFrame:
     """``company_id, name, people, jobs, retained_jobs, share`` of all employers with jobs.
 
     ``companies`` holds one row per company; an employer without one has no name.
     """
     folders = [f"{output}/{r['folder']}" for r in committed(spark, output)]
-    changes = spark.read.schema(CHANGES).parquet(*folders) if folders else spark.createDataFrame([], CHANGES)
-    current = summed(changes).where("jobs > 0").join(companies.select("company_id", "name"), "company_id", "left")
+    people = spark.read.schema(PEOPLE).parquet(*folders) if folders else spark.createDataFrame([], PEOPLE)
+    sums = latest(people).select(F.inline("employers")).groupBy("company_id").agg(F.count("*").alias("people"), F.sum("jobs").alias("jobs"), F.sum("retained_jobs").alias("retained_jobs"))
+    current = sums.join(companies.select("company_id", "name"), "company_id", "left")
     return current.select("company_id", "name", "people", "jobs", "retained_jobs", (F.col("retained_jobs") / F.col("jobs")).alias("share"))
 
 

@@ -1,5 +1,7 @@
 """Streams over profile snapshots against the same figures computed from the whole table."""
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -80,3 +82,13 @@ def test_a_later_snapshot_replaces_and_untouched_buckets_stay(spark, arrivals):
     people = few.where(F.col("id") != first).select("id", F.explode("experience.company_id").alias("company_id")).where("company_id is not null")
     want = {r.company_id: r.n for r in people.groupBy("company_id").agg(F.countDistinct("id").alias("n")).collect()}
     assert {r.company_id: r.people for r in employers.read_current(spark, f"{work}/employers", tables.companies()).collect()} == want
+
+
+def test_employer_state_needs_no_python_for_each_person(spark, root, tmp_path):
+    profiles = os.path.join(root, "odd", "profiles.parquet")
+    query = employers.start_employer_retention_stream(spark, profiles, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        query.explain()
+    assert "StateStoreSave" in plan.getvalue() and "Pandas" not in plan.getvalue()
