@@ -42,21 +42,20 @@ def test_embedding_plan_has_no_row_python_udf(spark, sf001):
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
 
 
-def test_rows_stay_narrow_when_one_text_column_has_many_texts(spark, sf001, monkeypatch):
-    t = TableFolder(spark, sf001)
-    rows = materialize(pm.model_rows(pf.job_features_from_folder(spark, sf001)), "rows")
-    want = pm.build_embedded_features(rows, t.word_vectors(), t.lemmas()).select("id", "pos", "features")
-    titles, employers = (rows.select(c).distinct().count() for c in pm.TEXT_COLUMNS)
-    monkeypatch.setattr(txt, "MAX_BROADCAST_TEXTS", min(titles, employers))
-    assert titles != employers
-    embedded = pm.build_embedded_features(rows, t.word_vectors(), t.lemmas()).select("id", "pos", "features")
-    few = "title" if titles < employers else "subtitle"
+def test_rows_stay_narrow_when_one_text_column_has_many_texts(spark, monkeypatch):
+    """Jobs and word vectors made up for the test."""
+    numbers = [f"cast(id % 7 as double) as {c}" for c in pm.NUMERIC_FEATURES]
+    rows = materialize(spark.range(300).selectExpr("cast(id as string) as id", "0 as pos", "concat('title ', id % 3) as title", "concat('employer ', id % 40) as subtitle", *numbers), "rows")
+    words = spark.range(40).selectExpr("cast(id as string) as word", "transform(sequence(1, 100), i -> cast(i * id as float)) as vector")
+    want = pm.build_embedded_features(rows, words, None).select("id", "pos", "features")
+    monkeypatch.setattr(txt, "MAX_BROADCAST_TEXTS", 10)
+    embedded = pm.build_embedded_features(rows, words, None).select("id", "pos", "features")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
     try:
         plan = _executed(embedded)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert not re.search(rf"Arguments: hashpartitioning\({few}#", plan), plan
+    assert not re.search(r"Arguments: hashpartitioning\(title#", plan), plan
     found, expected = ({(r.id, r.pos): r.features for r in df.collect()} for df in (embedded, want))
     assert found.keys() == expected.keys()
     assert all(found[k] == pytest.approx(expected[k], rel=1e-9, abs=1e-9) for k in expected)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staywise.operators import careers as car
 from staywise.plans.features import eligible_careers, run_job_features
+from staywise.sources.schemas import PROFILE_SCHEMA
 from staywise.sources.tables import TableFolder
 from staywise.streaming import employer_retention_stream as employers
 from staywise.streaming import job_features_stream as features
@@ -84,8 +85,11 @@ def test_a_later_snapshot_replaces_and_untouched_buckets_stay(spark, arrivals):
     assert {r.company_id: r.people for r in employers.read_current(spark, f"{work}/employers", tables.companies()).collect()} == want
 
 
-def test_employer_state_needs_no_python_for_each_person(spark, root, tmp_path):
-    profiles = os.path.join(root, "odd", "profiles.parquet")
+def test_employer_state_needs_no_python_for_each_person(spark, tmp_path):
+    """One person made up for the test."""
+    profiles = f"{tmp_path}/profiles"
+    row = spark.createDataFrame([("a",)], "id string").withColumn("timestamp", F.current_timestamp())
+    row.select(*[(F.col(f.name) if f.name in row.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in PROFILE_SCHEMA]).write.parquet(profiles)
     query = employers.start_employer_retention_stream(spark, profiles, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
     query.awaitTermination()
     plan = io.StringIO()
