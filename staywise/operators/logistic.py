@@ -155,17 +155,13 @@ def fit_weighted_logistic(
 ) -> LogisticModel:
     """Minimise ``-sum w (y log p + (1-y) log(1-p)) / sum w`` with an intercept.
 
-    ``features`` is a double-array column of fixed width.
+    ``features`` is a double-array column of fixed width.  Every pass reads ``train``
+    again, so an expensive table should be written out first (``workspace.materialize``).
     """
-    # The passes re-read the same narrow rows; keep them in executor memory
-    # for the duration of the fit (lost blocks are recomputed from the input).
-    rows = train.select(
-        F.col(features).alias("x"), F.col(label).cast("double").alias("y"), F.col(weight).cast("double").alias("w")
-    ).persist()
-    try:
-        return _fit(rows, max_iter, tol, names)
-    finally:
-        rows.unpersist()
+    # Not persisted: the copy on disk is compressed and streams through a task, while a
+    # cached block holds a whole split of it unpacked, which is many times larger.
+    rows = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"), F.col(weight).cast("double").alias("w"))
+    return _fit(rows, max_iter, tol, names)
 
 
 def _fit(rows: DataFrame, max_iter: int, tol: float, names) -> LogisticModel:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staywise.operators import logistic
 from staywise.operators import model as mdl
 from staywise.operators.features import NUMERIC_FEATURES
 from staywise.plans import modeling as jobs
@@ -198,3 +199,17 @@ def test_unfinished_fit_is_an_error(spark):
     rows = spark.createDataFrame([([float(i)], i % 3 % 2, 1.0) for i in range(20)], "x array<double>, y int, w double")
     with pytest.raises(RuntimeError, match="not converged"):
         fit_weighted_logistic(rows.withColumn("y", (F.col("x")[0] > 8).cast("int")), "x", "y", "w", max_iter=1)
+
+
+def test_fit_streams_the_training_rows_instead_of_caching_them(spark, monkeypatch):
+    """A cached block would hold a whole file split unpacked."""
+    rows = spark.range(200).selectExpr("array(cast(id % 7 as double), cast(id % 5 as double)) as x", "cast(id % 3 = 0 as int) as y", "1.0 as w")
+    levels, partials = [], logistic._partials
+
+    def watched(df, *rest):
+        levels.append(df.storageLevel)
+        return partials(df, *rest)
+
+    monkeypatch.setattr(logistic, "_partials", watched)
+    logistic.fit_weighted_logistic(rows, "x", "y", "w")
+    assert levels and not any(level.useMemory or level.useDisk for level in levels)
