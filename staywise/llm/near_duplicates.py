@@ -35,6 +35,9 @@ SKETCH, SHORT_LIST, RULED_OUT = 48, 24, 0.35
 #: Counters for the frequency of shingles.
 SLOTS = 1 << 18
 
+#: Bits of the filter that finds documents by id.  It is broadcast as one row for 64 bits, a million rows at most.
+FILTER_BITS = 1 << 26
+
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents linked by a similarity of ``percent`` or more.
@@ -123,7 +126,8 @@ def linked(source: DataFrame, classes: DataFrame, members: DataFrame, words: int
     long = materialize(long.join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id")), "long-lists")
     parts = long.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = long.join(parts, "key", "left_semi").select("class_id", "component").distinct()
-    texts = materialize(source.join(unsettled.withColumnRenamed("class_id", "doc_id"), "doc_id"), "unsettled-texts")
+    unsettled = materialize(unsettled.withColumnRenamed("class_id", "doc_id"), "unsettled")
+    texts = materialize(documents_of(source, unsettled).join(unsettled, "doc_id"), "unsettled-texts")
     return links.unionByName(confirmed(rare_pairs(texts, words, percent), texts.select("doc_id", "text"), classes, words, percent))
 
 
@@ -200,6 +204,18 @@ def least_size(group: int) -> int:
     return size
 
 
+def documents_of(source: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``source`` whose ``doc_id`` is among ``ids``, and few others.
+
+    A join on the ids would shuffle all texts to keep some of them.  This one looks up
+    the bit of each hashed id where the text lies; a later join drops what only shares a bit.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("slot")
+    marks = ids.select(slot).groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
+    found = F.expr("slot div 64 = word and getbit(bits, cast(slot % 64 as int)) = 1")
+    return source.select("*", slot).join(F.broadcast(marks), found, "left_semi").drop("slot")
+
+
 def confirmed(pairs: DataFrame, source: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     sizes = classes.select("class_id", "n_shingles", "sketch")
@@ -212,8 +228,7 @@ def confirmed(pairs: DataFrame, source: DataFrame, classes: DataFrame, words: in
         .where(f"{shared} >= {RULED_OUT} * size({union})").select("a", "b"),
         "likely-pairs",
     )
-    texts = source.join(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts = materialize(texts, "compared-texts")
+    texts = materialize(documents_of(source, likely.select(F.explode(F.array("a", "b")).alias("doc_id"))), "compared-texts")
     both = likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
 
     def compare(batches):
