@@ -10,9 +10,11 @@ documents, or the counts alone, without reading the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +29,9 @@ SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<in
 #: Pieces of text whose ids a Python worker remembers, and documents it handles at a time.
 REMEMBERED_PIECES, SLICE = 500_000, 500
 
+#: Words that the tokenizer gets in one list.
+LISTED_WORDS = 10_000
+
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text, append ``end_id`` and write the files to ``path``.
@@ -100,6 +105,24 @@ def with_checksums(rows: DataFrame) -> DataFrame:
 ENDING = bytes(c for c in range(33, 127) if not chr(c).isalnum() and c != ord("'"))
 
 
+def is_plain_word(piece: str) -> bool:
+    """Whether a piece is a run of small Latin letters, which normalizing and splitting leave as it is."""
+    return piece.isalpha() and piece.islower() and max(piece) < "\u0250"
+
+
+def without_splitting(tokenizer_json: str) -> str:
+    """The same tokenizer less the steps that do nothing to plain words."""
+    content = json.loads(tokenizer_json)
+
+    def rest(step: dict | None, parts: str, idle: tuple[str, ...]) -> dict | None:
+        steps = [x for x in (step.get(parts, [step]) if step else []) if x["type"] not in idle and x.get("pattern") != {"Regex": r"\s+"}]
+        return {"type": "Sequence", parts: steps} if steps else None
+
+    content["normalizer"] = rest(content["normalizer"], "normalizers", ("NFC", "Lowercase"))
+    content["pre_tokenizer"] = rest(content["pre_tokenizer"], "pretokenizers", ("Split",))
+    return json.dumps(content)
+
+
 @lru_cache(maxsize=2)
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
     """One encoder for all tasks that a Python worker runs, with what it remembers."""
@@ -118,6 +141,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.word_tokenizer = Tokenizer.from_str(without_splitting(tokenizer_json))
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -136,8 +160,20 @@ class PieceEncoder:
         ended = [(piece, word, piece[len(word) :]) for piece, word in words if len(word) < len(piece) and word[-1:].isalpha() and b"<|" not in piece]
         whole = missing.difference([piece for piece, *_ in ended])
         whole.update(part for _, *both in ended for part in both if part not in self.known)
+        words = [piece for piece in whole if is_plain_word(piece.decode())]
+        self.known.update(zip(words, self.encode_words(words)))
+        whole.difference_update(words)
         for piece, encoding in zip(whole, self.tokenizer.encode_batch_fast([p.decode() for p in whole], add_special_tokens=False)):
             self.known[piece] = array("i", encoding.ids).tobytes()
         for piece, word, ending in ended:
             self.known[piece] = self.known[word] + self.known[ending]
         return [b"".join(map(self.known.__getitem__, line)) for line in pieces]
+
+    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each plain word."""
+        lists = [[w.decode() for w in words[i : i + LISTED_WORDS]] for i in range(0, len(words), LISTED_WORDS)]
+        for encoding in self.word_tokenizer.encode_batch(lists, is_pretokenized=True, add_special_tokens=False):
+            data, start = np.array(encoding.ids, dtype="<i4").tobytes(), 0
+            for end in (4 * np.flatnonzero(np.diff(encoding.word_ids, append=-1)) + 4).tolist():
+                yield data[start:end]
+                start = end

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -137,6 +138,27 @@ def test_token_files_hold_the_library_ids_in_order(spark, documents, tmp_path):
     assert sums.ids_crc32 == zlib.crc32(np.array([1], "<u4").tobytes())
 
 
+def test_plain_words_skip_normalizing_and_keep_their_ids():
+    """Random words made up for the test."""
+    draw = random.Random(5)
+    letters = [chr(c) for c in range(0x21, 0x250)]
+    texts = [" ".join("".join(draw.choice(letters) for _ in range(draw.randint(1, 3))) for _ in range(30)) for _ in range(200)]
+    content = tokenizer_file("word_bpe_49k.json")
+    encoder, tokenizer = token_files.PieceEncoder(content), Tokenizer.from_str(content)
+    plain = [w for text in texts for w in text.split() if token_files.is_plain_word(w)]
+    assert plain and [np.frombuffer(x, "<i4").tolist() for x in encoder.encode_words([w.encode() for w in plain])] == [tokenizer.encode(w, add_special_tokens=False).ids for w in plain]
+    assert [np.frombuffer(x, "<i4").tolist() for x in encoder.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_documents_are_found_by_id_without_a_shuffle_of_texts(spark):
+    source = spark.range(-2000, 2000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    found = near_duplicates.documents_of(source, source.where("doc_id % 50 = 0").select("doc_id"))
+    ids = {r.doc_id for r in found.collect()}
+    assert ids >= set(range(-2000, 2000, 50)) and len(ids) < 100
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and not re.search(r"hashpartitioning\(doc_id", plan)
+
+
 def test_the_automaton_holds_the_commonest_pieces_of_all_texts(spark):
     content = tokenizer_file("byte_bpe_50k.json")
     rows = spark.range(40_000, numPartitions=4).selectExpr("cast(id % 20000 + 10000 as string) as text")
