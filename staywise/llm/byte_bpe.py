@@ -14,6 +14,7 @@ import json
 import os
 import tempfile
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -30,6 +31,9 @@ from staywise.llm.word_hashes import slices
 #: Words in the automaton.
 LEXICON_WORDS = 32_768
 
+#: Bytes of text encoded at a time, and documents decoded at a time.  Larger steps take more memory and no less time.
+ENCODED_BYTES, DECODED_ROWS = 1 << 19, 200
+
 #: The pieces that a text falls into before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -258,6 +262,18 @@ def encode_texts(texts: list[str | None], known: Vocabulary, automaton: dict[str
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends])[lines].astype(np.int32)), pa.array(joined))
 
 
+def few_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of ``DECODED_ROWS`` rows, so that few texts are in memory at once."""
+    return (batch.slice(start, DECODED_ROWS) for start in range(0, batch.num_rows, DECODED_ROWS))
+
+
+def decode_texts(lists: pa.ListArray, known: Vocabulary) -> pa.StringArray:
+    """The text of each list of ids; null is an empty list."""
+    piece = known.bytes.__getitem__
+    found = (x.as_py() if x.values is None else x.values.to_numpy().tolist() for x in lists)
+    return pa.array([b"".join(map(piece, ids or ())).decode("utf-8", "replace") for ids in found], pa.string())
+
+
 def encoded(documents: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
     """Add the ids of every whole text as ``token_ids``, in place of a column of that name.
 
@@ -271,7 +287,7 @@ def encoded(documents: DataFrame, tokenizer_json: str, text: str = "text") -> Da
     def encode(batches):
         known, automaton = vocabulary(tokenizer_json), mapped(file)
         for batch in batches:
-            for start, stop in slices(batch, text):
+            for start, stop in slices(batch, text, ENCODED_BYTES):
                 rows = batch.slice(start, stop - start)
                 yield pa.record_batch([*(rows[n] for n in names), encode_texts(rows[text].to_pylist(), known, automaton)], [*names, "token_ids"])
 
@@ -284,9 +300,8 @@ def decoded(rows: DataFrame, tokenizer_json: str) -> DataFrame:
     names = list(kept.columns)
 
     def decode(batches):
-        piece = vocabulary(tokenizer_json).bytes.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(piece, ids or ())).decode("utf-8", "replace") for ids in (x.as_py() if x.values is None else x.values.to_numpy().tolist() for x in batch["token_ids"])]
-            yield pa.record_batch([*(batch[n] for n in names), pa.array(texts, pa.string())], [*names, "decoded_text"])
+        known = vocabulary(tokenizer_json)
+        for part in chain.from_iterable(map(few_rows, batches)):
+            yield pa.record_batch([*(part[n] for n in names), decode_texts(part["token_ids"], known)], [*names, "decoded_text"])
 
     return kept.mapInArrow(decode, StructType([*kept.schema.fields, StructField("decoded_text", StringType())]))

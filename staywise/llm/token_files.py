@@ -19,15 +19,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staywise.llm.word_hashes import slices
+
 ROW_GROUP_BYTES, PAGE_BYTES, PAGE_ROWS = 16 << 20, 64 << 10, 500
 SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 
-#: Pieces of text whose ids a Python worker remembers, and documents it handles at a time.
-REMEMBERED_PIECES, SLICE = 500_000, 500
+#: Pieces of text whose ids a Python worker remembers, and bytes of text it handles at a time.
+REMEMBERED_PIECES, SLICE_BYTES = 500_000, 1 << 22
 
 #: Words that the tokenizer gets in one list.
 LISTED_WORDS = 10_000
@@ -48,9 +51,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
         part, start = TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<i4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                rows = batch.slice(at, SLICE)
-                encoded = [ids + end for ids in encoder.encode(rows["text"].to_pylist())]
+            for first, last in slices(batch, "text", SLICE_BYTES):
+                rows = batch.slice(first, last - first)
+                encoded = [ids + end for ids in encoder.encode(rows["text"])]
                 sizes = np.array([len(x) // 4 for x in encoded], dtype=np.int64)
                 ends = np.cumsum(sizes)
                 flat = np.frombuffer(b"".join(encoded), dtype="<i4")
@@ -101,8 +104,8 @@ def with_checksums(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(sums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-#: Punctuation after the last letter of a piece is encoded apart.  Apostrophes may start a contraction.
-ENDING = bytes(c for c in range(33, 127) if not chr(c).isalnum() and c != ord("'"))
+#: Where a letter meets punctuation, pieces are cut.  Apostrophes may start a contraction.
+LETTER_AND_SIGN = r"([a-z])([!-&(-/:-@\[-`{-~])"
 
 
 def is_plain_word(piece: str) -> bool:
@@ -145,29 +148,41 @@ class PieceEncoder:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray | list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        pieces = [data.split() if b"<|" in data else data.lower().split() for data in ((text or "").encode() for text in texts)]
-        missing = set().union(*pieces).difference(self.known)
+        texts = pa.array(texts, pa.string()).fill_null("")
+        cut = pc.replace_substring_regex(pc.ascii_lower(texts), LETTER_AND_SIGN, r"\1 \2")
+        lines = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, cut))
+        pieces = lines.flatten().dictionary_encode()
+        encoded = self.encode_pieces(pieces.dictionary.cast(pa.binary()).to_pylist())
+        ids = np.frombuffer(b"".join(encoded), dtype="<i4")
+        sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
+        # Each text's ids are copied from those of its pieces.  An empty piece before or after white space has none.
+        place = pieces.indices.to_numpy()
+        counts = sizes[place]
+        ends = np.cumsum(counts)
+        at = np.repeat((np.cumsum(sizes) - sizes)[place] - ends + counts, counts)
+        at += np.arange(len(at))
+        flat = ids[at]
+        stops = np.append(0, ends)[np.append(0, np.cumsum(lines.value_lengths().to_numpy()))].tolist()
+        return [flat[a:b].tobytes() for a, b in zip(stops, stops[1:])]
+
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of different pieces as little-endian 32-bit integers."""
+        missing = set(pieces).difference(self.known)
         if len(self.known) + len(missing) > REMEMBERED_PIECES:
             self.older, self.known = self.known, {}
-            missing = set().union(*pieces)
+            missing = set(pieces)
         if self.older:
             again = missing.intersection(self.older)
             self.known.update((piece, self.older[piece]) for piece in again)
             missing -= again
-        words = [(piece, piece.rstrip(ENDING)) for piece in missing]
-        ended = [(piece, word, piece[len(word) :]) for piece, word in words if len(word) < len(piece) and word[-1:].isalpha() and b"<|" not in piece]
-        whole = missing.difference([piece for piece, *_ in ended])
-        whole.update(part for _, *both in ended for part in both if part not in self.known)
-        words = [piece for piece in whole if is_plain_word(piece.decode())]
+        words = [piece for piece in missing if is_plain_word(piece.decode())]
         self.known.update(zip(words, self.encode_words(words)))
-        whole.difference_update(words)
-        for piece, encoding in zip(whole, self.tokenizer.encode_batch_fast([p.decode() for p in whole], add_special_tokens=False)):
+        missing.difference_update(words)
+        for piece, encoding in zip(missing, self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)):
             self.known[piece] = array("i", encoding.ids).tobytes()
-        for piece, word, ending in ended:
-            self.known[piece] = self.known[word] + self.known[ending]
-        return [b"".join(map(self.known.__getitem__, line)) for line in pieces]
+        return list(map(self.known.__getitem__, pieces))
 
     def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         """The ids of each plain word."""

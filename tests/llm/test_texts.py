@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -150,6 +151,26 @@ def test_plain_words_skip_normalizing_and_keep_their_ids():
     assert [np.frombuffer(x, "<i4").tolist() for x in encoder.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_are_remembered_once_whatever_follows_them():
+    """Random texts made up for the test."""
+    content = tokenizer_file("word_bpe_49k.json")
+    encoder, tokenizer = token_files.PieceEncoder(content), Tokenizer.from_str(content)
+    encoder.encode(["Word word, word. word!", None])
+    assert [piece for piece in encoder.known if b"word" in piece] == [b"word"]
+    draw = random.Random(5)
+    parts = ["a", "B", "é", "e\u0301", "\u0338", "=", ".", "'", "'S", "'ll", "-", "1", "…", "\0", " ", "\n", "\x1c", "\u3000", "<|endoftext|>", "<|"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(14))) for _ in range(5000)]
+    assert [np.frombuffer(x, "<i4").tolist() for x in encoder.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_decoding_holds_few_texts_at_once(spark):
+    parts = list(byte_bpe.few_rows(pa.record_batch([pa.array(range(1001))], ["doc_id"])))
+    assert max(p.num_rows for p in parts) <= 200 and sum((p["doc_id"].to_pylist() for p in parts), []) == list(range(1001))
+    content = tokenizer_file("byte_bpe_50k.json")
+    rows = spark.range(1001, numPartitions=1).selectExpr("id as doc_id", "concat('text ', id) as text")
+    assert all(r.text == r.decoded_text for r in byte_bpe.decoded(byte_bpe.encoded(rows, content), content).collect())
+
+
 def test_documents_are_found_by_id_without_a_shuffle_of_texts(spark):
     source = spark.range(-2000, 2000).selectExpr("id as doc_id", "concat('text ', id) as text")
     found = near_duplicates.documents_of(source, source.where("doc_id % 50 = 0").select("doc_id"))
