@@ -14,12 +14,13 @@ import json
 import os
 import tempfile
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -34,12 +35,19 @@ LEXICON_WORDS = 32_768
 #: Bytes of text encoded at a time, and documents decoded at a time.  Larger steps take more memory and no less time.
 ENCODED_BYTES, DECODED_ROWS = 1 << 19, 200
 
+#: Parts of texts outside the automaton whose ids a Python worker remembers.
+REMEMBERED_PARTS = 500_000
+
 #: The pieces that a text falls into before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Before a space after anything but white space a new piece always begins.
 NEW_PIECE = r"(?= )(?<=[^\s\x1c-\x1f\x85\p{Z}])"
 
+#: Which bytes are ASCII letters, and which are printable ASCII signs.
+LETTERS = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
+SIGNS = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
+
 
 class Vocabulary:
     """Ids, merges and special tokens of a byte-level ``tokenizers`` file."""
@@ -64,11 +72,12 @@ class Vocabulary:
         self.merged = np.array([ids[a + b] for a, b in pairs], dtype=np.int64)
         self.cut = regex.compile(f"({'|'.join(map(regex.escape, sorted(self.special, key=len, reverse=True)))})") if self.special else None
         self.pieces = regex.compile(PIECES)
+        self.remembered: dict[bytes, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         """Pieces of a text, special tokens whole."""
         if not self.special or not any(x in text for x in self.special):
-            return self.pieces.findall(text)
+            return [text] if text.isascii() and text.removeprefix(" ").isalpha() else self.pieces.findall(text)
         return [p for part in self.cut.split(text) for p in ([part] if part in self.special else self.pieces.findall(part))]
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -234,9 +243,72 @@ def look_up(words: list[bytes], automaton: dict[str, np.ndarray]) -> np.ndarray:
     return np.where(automaton["final"][state], place, -1)
 
 
-def encode_texts(texts: list[str | None], known: Vocabulary, automaton: dict[str, np.ndarray]) -> pa.ListArray:
-    """Ids of each text; null is an empty text."""
-    split = [known.split(text or "") for text in texts]
+def parts_of(texts: pa.StringArray, special: Iterable[str] = ()) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts cut into parts, and where each text's parts end.
+
+    A new piece begins at every space after a printable ASCII character, and at every
+    sign after an ASCII letter, so parts may be split by themselves.  Where ``special``
+    tokens occur, texts are cut at spaces only.
+    """
+    data = b"".join(texts.cast(pa.binary()).to_pylist())
+    ends = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+    letters = np.frombuffer(data, dtype=np.uint8)
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[1:-1] = (letters[1:] == 0x20) & (letters[:-1] > 0x20) & (letters[:-1] < 0x7F)
+    if not any(token.encode() in data for token in special):
+        cut[1:-1] |= LETTERS[letters[:-1]] & SIGNS[letters[1:]]
+    cut[ends] = True
+    bounds = np.flatnonzero(cut)
+    parts = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+    return parts, np.searchsorted(bounds, ends)
+
+
+def encode_texts(texts: pa.StringArray | list[str | None], known: Vocabulary, automaton: dict[str, np.ndarray]) -> pa.ListArray:
+    """Ids of each text; null is an empty text.
+
+    Each different part is looked up in the automaton; only the others are split into pieces.
+    """
+    texts = pa.array(texts, pa.string()).fill_null("")
+    if any(" " in token for token in known.special):  # a cut could part such a token
+        return encode_parts(texts.to_pylist(), known, automaton)
+    parts, ends = parts_of(texts, known.special)
+    parts = parts.dictionary_encode()
+    words, code = parts.dictionary.cast(pa.binary()).to_pylist(), parts.indices.to_numpy()
+    place = look_up(words, automaton)
+    found, others = place >= 0, np.flatnonzero(place < 0)
+    rest = remembered_parts([words[i] for i in others], known, automaton)
+    ids = np.concatenate([automaton["ids"], np.frombuffer(b"".join(rest), dtype=np.int32)])
+    starts, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    starts[found] = automaton["offsets"][place[found]]
+    counts[found] = automaton["offsets"][place[found] + 1] - starts[found]
+    counts[others] = np.fromiter(map(len, rest), dtype=np.int64, count=len(rest)) // 4
+    starts[others] = len(automaton["ids"]) + np.cumsum(counts[others]) - counts[others]
+    joined, stops = gathered(ids, starts[code], counts[code])
+    return pa.ListArray.from_arrays(pa.array(stops[ends].astype(np.int32)), pa.array(joined))
+
+
+def gathered(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``ids`` in turn, and where each begins and the last one ends."""
+    stops = np.append(0, np.cumsum(counts))
+    at = np.repeat(starts - stops[:-1], counts)
+    at += np.arange(len(at))
+    return ids[at], stops
+
+
+def remembered_parts(parts: list[bytes], known: Vocabulary, automaton: dict[str, np.ndarray]) -> list[bytes]:
+    """Ids of different parts as 32-bit integers; those of earlier calls are remembered within a bound."""
+    missing = [p for p in parts if p not in known.remembered]
+    if len(known.remembered) + len(missing) > REMEMBERED_PARTS:
+        known.remembered, missing = {}, parts
+    lists = encode_parts([p.decode() for p in missing], known, automaton)
+    data, ends = lists.values.to_numpy().tobytes(), (4 * lists.offsets.to_numpy().astype(np.int64)).tolist()
+    known.remembered.update(zip(missing, (data[a:b] for a, b in zip(ends, ends[1:]))))
+    return [known.remembered[p] for p in parts]
+
+
+def encode_parts(parts: list[str], known: Vocabulary, automaton: dict[str, np.ndarray]) -> pa.ListArray:
+    """Ids of each part, each different piece looked up once."""
+    split = [known.split(part) for part in parts]
     flat = list(chain.from_iterable(split))
     number = {piece: i for i, piece in enumerate(dict.fromkeys(flat))}
     pieces, code = list(number), np.fromiter(map(number.__getitem__, flat), dtype=np.int64, count=len(flat))
@@ -255,11 +327,9 @@ def encode_texts(texts: list[str | None], known: Vocabulary, automaton: dict[str
     counts[found] = automaton["offsets"][place[found] + 1] - starts[found]
     starts[unseen], counts[unseen] = len(automaton["ids"]) + np.cumsum(sizes) - sizes, sizes
     starts[special] = len(automaton["ids"]) + len(merged) + np.arange(len(special))
-    counts = counts[code]
-    ends = np.cumsum(counts)
-    joined = ids[np.repeat(starts[code] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
-    lines = np.concatenate([[0], np.cumsum([len(line) for line in split])])
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends])[lines].astype(np.int32)), pa.array(joined))
+    joined, stops = gathered(ids, starts[code], counts[code])
+    lines = np.concatenate([[0], np.cumsum([len(line) for line in split])]).astype(np.int64)
+    return pa.ListArray.from_arrays(pa.array(stops[lines].astype(np.int32)), pa.array(joined))
 
 
 def few_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -289,7 +359,7 @@ def encoded(documents: DataFrame, tokenizer_json: str, text: str = "text") -> Da
         for batch in batches:
             for start, stop in slices(batch, text, ENCODED_BYTES):
                 rows = batch.slice(start, stop - start)
-                yield pa.record_batch([*(rows[n] for n in names), encode_texts(rows[text].to_pylist(), known, automaton)], [*names, "token_ids"])
+                yield pa.record_batch([*(rows[n] for n in names), encode_texts(rows[text], known, automaton)], [*names, "token_ids"])
 
     return kept.mapInArrow(encode, StructType([*kept.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
 

@@ -171,6 +171,23 @@ def test_decoding_holds_few_texts_at_once(spark):
     assert all(r.text == r.decoded_text for r in byte_bpe.decoded(byte_bpe.encoded(rows, content), content).collect())
 
 
+def test_byte_bpe_of_parts_equals_that_of_whole_texts(monkeypatch):
+    """Random texts made up for the test."""
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_PARTS", 50)
+    content = tokenizer_file("byte_bpe_50k.json")
+    known, tokenizer = byte_bpe.Vocabulary(content), Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    automaton = byte_bpe.compile_automaton([b" the", b"'s", b"."], known)
+    draw = random.Random(3)
+    for extra in ([], ["<|endoftext|>"]):
+        letters = ["a", "b", "é", "1", ".", "'s", "'", " ", " ", " ", "\n", "\x1c", "\x7f", "\x85", "\u3000", "\xa0", "\0", "日", " the", *extra]
+        texts = ["".join(draw.choice(letters) for _ in range(draw.randrange(14))) for _ in range(3000)] + [None]
+        assert byte_bpe.encode_texts(texts, known, automaton).to_pylist() == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    byte_bpe.encode_texts(["quux, quux. (quux) quux!"], known, automaton)
+    assert {p for p in known.remembered if b"quux" in p} == {b"quux", b" quux", b" (quux"}
+
+
 def test_documents_are_found_by_id_without_a_shuffle_of_texts(spark):
     source = spark.range(-2000, 2000).selectExpr("id as doc_id", "concat('text ', id) as text")
     found = near_duplicates.documents_of(source, source.where("doc_id % 50 = 0").select("doc_id"))
